@@ -34,6 +34,10 @@ def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     Numeric columns fill ``mean``, ``stddev``, ``min_num`` and ``max_num``;
     string columns fill ``min_text`` and ``max_text`` (code-point order).
     ``stddev`` is null when fewer than two values are present.
+
+    Moments are taken of each value minus the column minimum (a scalar
+    subquery; Spark merges all of them into one extra aggregate), so large
+    offsets such as 15-digit ids keep full double precision.
     """
     columns = list(columns or df.columns)
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -44,9 +48,10 @@ def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
         aggs.append(F.count(col).alias(f"n{i}"))
         if numeric:
             d = col.cast("double")
+            shift = df.select(F.min(d)).scalar()
             aggs += [
-                F.avg(d).alias(f"mean{i}"),
-                F.stddev_samp(d).alias(f"sd{i}"),
+                (F.avg(d - shift) + shift).alias(f"mean{i}"),
+                F.stddev_samp(d - shift).alias(f"sd{i}"),
                 F.min(d).alias(f"lo{i}"),
                 F.max(d).alias(f"hi{i}"),
             ]

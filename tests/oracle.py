@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -31,6 +32,8 @@ def duck(base: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -42,13 +45,27 @@ def _norm(v):
             pass
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, datetime.datetime):
+        return pd.Timestamp(v).tz_localize(None) if v.tzinfo else pd.Timestamp(v)
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v)
     return v
 
 
+def _cell(x):
+    if x is None or x is pd.NaT:
+        return None
+    if isinstance(x, (list, tuple)) or type(x).__name__ == "ndarray":
+        return _norm(x)
+    if pd.isna(x):
+        return None
+    return _norm(x)
+
+
 def rows(pdf: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in pdf.astype(object).itertuples(index=False, name=None):
-        out.append(tuple(None if (x is pd.NaT) else _norm(None if (not isinstance(x, (list, tuple)) and pd.isna(x)) else x) for x in rec))
+        out.append(tuple(_cell(x) for x in rec))
     return out
 
 
@@ -65,7 +82,11 @@ def assert_same(spark_df, expected: pd.DataFrame, rel: float = 1e-9, abs_tol: fl
     assert len(a) == len(b), f"row counts differ: {len(a)} vs {len(b)}"
     for ra, rb in zip(a, b):
         for x, y in zip(ra, rb):
-            if isinstance(x, float) or isinstance(y, float):
+            if isinstance(x, tuple) and isinstance(y, tuple):
+                assert len(x) == len(y), (ra, rb)
+                for u, w in zip(x, y):
+                    assert math.isclose(float(u), float(w), rel_tol=rel, abs_tol=abs_tol), (ra, rb)
+            elif isinstance(x, float) or isinstance(y, float):
                 assert x is not None and y is not None, (ra, rb)
                 assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_tol), (ra, rb)
             else:
