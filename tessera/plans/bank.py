@@ -299,7 +299,8 @@ FROM g LEFT JOIN c USING (column_name, bin)
 )
 
 LATE_ARRIVALS_BY_MONTH_SQL = """
-SELECT date_trunc('month', contacted_at)::DATE AS month_start, count(*)::BIGINT AS rows,
+SELECT date_trunc('month', DATE '1970-01-01' + CAST(epoch_us(contacted_at) // 86400000000 AS INTEGER))::DATE
+         AS month_start, count(*)::BIGINT AS rows,
        count(*) FILTER (WHERE recorded_at >= contacted_at + INTERVAL 24 HOUR)::BIGINT AS late_rows,
        max(epoch_us(recorded_at) - epoch_us(contacted_at)) / 3600000000.0 AS max_lag_hours
 FROM bank_contacts GROUP BY 1
