@@ -8,8 +8,10 @@ string hash that may differ between processes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import Model
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -115,3 +117,17 @@ def coefficient_table(
 def training_trace(spark: SparkSession, history: Sequence[float]) -> DataFrame:
     """(iteration, objective) per recorded step, from 0."""
     return spark.createDataFrame([(i, float(v)) for i, v in enumerate(history)], "iteration int, objective double")
+
+
+def fit_parallel(fits: dict[str, Callable[[], Model]], parallelism: int | None = None, spark: SparkSession | None = None) -> dict[str, Model]:
+    """Run independent fits concurrently from driver threads.
+
+    Each fit is itself distributed; running several at once keeps the cluster
+    busy between the many small jobs an iterative fit submits.
+    """
+    if parallelism is None:
+        cores = spark.sparkContext.defaultParallelism if spark is not None else 4
+        parallelism = max(1, min(len(fits), cores))
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = {name: pool.submit(fit) for name, fit in fits.items()}
+        return {name: f.result() for name, f in futures.items()}

@@ -107,10 +107,28 @@ def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
-def approx_distinct(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null values per column, in one pass."""
+SKETCH_TYPES = ("int", "bigint", "string", "binary")
+
+
+def sketch_input(df: DataFrame, column: str) -> Column:
+    """A column in a type the HLL sketch accepts; other types go through their
+    text form, which keeps distinct values distinct."""
+    kind = dict(df.dtypes)[column]
+    return F.col(column) if kind in SKETCH_TYPES else F.col(column).cast("string")
+
+
+def approx_distinct(df: DataFrame, columns: Sequence[str] | None = None, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct non-null values per column, all columns in one pass.
+
+    Uses DataSketches HLL sketches (relative standard error about
+    1.04 / sqrt(2^lg_k), 0.8% at the default): compact, mergeable buffers that
+    keep a wide aggregate cheap, where HyperLogLog++ at a comparable error
+    needs far larger per-column buffers.
+    """
     columns = list(columns or df.columns)
-    stats = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"d{i}") for i, c in enumerate(columns)])
+    stats = df.agg(
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(df, c), lg_k)).alias(f"d{i}") for i, c in enumerate(columns)]
+    )
     return stats.select(
         _rows(
             [

@@ -15,7 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.models.estimators import bisecting_kmeans, kmeans
+from tessera.models.estimators import bisecting_kmeans, fit_parallel, kmeans
 from tessera.operators.metrics import silhouette, within_cluster_sse
 from tessera.operators.sampling import keyed_sample
 from tessera.plans.cars import SAMPLE_FRACTION, SAMPLE_SEED, load_clean
@@ -145,8 +145,7 @@ def car_clustering_report(spark: SparkSession, base: str) -> DataFrame:
 def car_kmeans_cost_by_k(spark: SparkSession, base: str) -> DataFrame:
     """Within-cluster SSE of k-means for k = 2..10 (the elbow table)."""
     points = prepare(spark, base)
-    rows = []
-    for k in COST_KS:
-        model = kmeans(k, SEED).fit(points.table)
-        rows.append((k, float(model.summary.trainingCost)))
+    fits = {k: (lambda k=k: kmeans(k, SEED).fit(points.table)) for k in COST_KS}
+    models = fit_parallel(fits, spark=spark)
+    rows = [(k, float(models[k].summary.trainingCost)) for k in COST_KS]
     return spark.createDataFrame(rows, "k int, sse double")

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tessera.models.estimators import (
     coefficient_table,
     decision_tree_classifier,
+    fit_parallel,
     gbt_classifier,
     logistic_regression,
     random_forest_classifier,
@@ -51,7 +52,6 @@ FOLD_SEED = 7
 GRID_DEPTHS = (2, 4, 6)
 GRID_BINS = (20, 60)
 GRID_ROUNDS = (10, 20)
-CV_PARALLELISM = 4
 
 
 @dataclass
@@ -171,11 +171,20 @@ def grid() -> list[tuple[int, int, int]]:
     return [(d, b, i) for d in GRID_DEPTHS for b in GRID_BINS for i in GRID_ROUNDS]
 
 
-def tune(spark: SparkSession, data: DepositData, parallelism: int = CV_PARALLELISM) -> Tuning:
+def fit_all(spark: SparkSession, data: DepositData) -> None:
+    """Fit the four classifiers concurrently (each fit is distributed)."""
+    missing = {n: (lambda n=n: ESTIMATORS[n]().fit(data.train)) for n in ESTIMATORS if n not in data.models}
+    if missing:
+        data.models.update(fit_parallel(missing, spark=spark))
+
+
+def tune(spark: SparkSession, data: DepositData, parallelism: int | None = None) -> Tuning:
     """Five-fold cross-validated AUC of the boosted-tree grid on the training
     calls, and the best setting refitted on all of them."""
     if data.tuning is not None:
         return data.tuning
+    if parallelism is None:
+        parallelism = max(1, spark.sparkContext.defaultParallelism)
     train = data.train.withColumn("fold", fold_column("contact_id", FOLDS, FOLD_SEED))
     est = gbt_classifier()
     settings = grid()
@@ -240,6 +249,7 @@ def deposit_best_model_holdout(spark: SparkSession, base: str) -> DataFrame:
 def deposit_classification_comparison(spark: SparkSession, base: str) -> DataFrame:
     """Test AUC of the four classifiers and the tuned one, written as a table."""
     data = prepare(spark, base)
+    fit_all(spark, data)
     rows = []
     for name in ESTIMATORS:
         out = fitted(data, name).transform(data.test)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tessera.models.estimators import (
     coefficient_table,
     decision_tree_regressor,
+    fit_parallel,
     gbt_regressor,
     linear_regression,
     random_forest_regressor,
@@ -128,6 +129,9 @@ def insurance_gbt_regression(spark: SparkSession, base: str) -> DataFrame:
 def insurance_regression_comparison(spark: SparkSession, base: str) -> DataFrame:
     """Test RMSE and R-squared of the four regressors on one split, written as a table."""
     data = prepare(spark, base)
+    missing = {n: (lambda n=n: ESTIMATORS[n]().fit(data.train)) for n in ESTIMATORS if n not in data.models}
+    if missing:
+        data.models.update(fit_parallel(missing, spark=spark))
     parts = [
         regression_metrics(predictions(data, name, data.test), "charges", "prediction").select(
             F.lit(name).alias("model"), "rmse", "r2"

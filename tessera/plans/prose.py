@@ -98,13 +98,19 @@ FROM prose_lines GROUP BY source
 """
 
 
-def distinct_words_estimate(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-empty tokens per source, plus a
-    null-source row for the whole table (one rollup pass)."""
+def distinct_words_estimate(spark: SparkSession, base: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct non-empty tokens per source, plus a null-source row
+    for the whole table.
+
+    Each source gets a mergeable HLL sketch (about 0.8% standard error); the
+    whole-table estimate is the union of the per-source sketches, so tokens
+    are scanned and shuffled once.
+    """
     toks = tokens(read_table(spark, base, "prose_lines").select("source", "line"), drop_empty=True, keep=("source",))
-    return (
-        toks.rollup("source")
-        .agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
+    per_source = toks.groupBy("source").agg(F.hll_sketch_agg("word", lg_k).alias("_s"))
+    overall = per_source.agg(F.hll_union_agg("_s").alias("_s")).select(F.lit(None).cast("string").alias("source"), "_s")
+    return per_source.unionByName(overall).select(
+        "source", F.hll_sketch_estimate("_s").cast("double").alias("distinct_words")
     )
 
 

@@ -37,7 +37,7 @@ DAY_MICROS = 86_400_000_000
 LATE_ALLOWANCE_DAYS = 7
 
 
-def read_stream(spark: SparkSession, folder: str, schema: T.StructType, max_files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, schema: T.StructType, max_files_per_trigger: int = 1000) -> DataFrame:
     """A stream of the Parquet files arriving in ``folder``, oldest first."""
     return (
         spark.readStream.schema(schema)
@@ -61,9 +61,9 @@ def airports_in_country_stream(lines: DataFrame) -> DataFrame:
     return in_country(split_lines(lines))
 
 
-def run_airports_in_country(spark: SparkSession, source: str, output: str, checkpoint: str) -> DataFrame:
+def run_airports_in_country(spark: SparkSession, source: str, output: str, checkpoint: str, files_per_batch: int = 1000) -> DataFrame:
     """Append matching airports to the ``output`` Parquet folder; return it."""
-    stream = airports_in_country_stream(read_stream(spark, source, AIRPORT_LINES))
+    stream = airports_in_country_stream(read_stream(spark, source, AIRPORT_LINES, files_per_batch))
     run(stream.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
     return spark.read.parquet(output)
 
@@ -87,9 +87,9 @@ def word_count_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, root, ["word"], "batch_id", WORD_COUNTS)
 
 
-def run_word_count(spark: SparkSession, source: str, root: str, checkpoint: str) -> DataFrame:
+def run_word_count(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int = 1000) -> DataFrame:
     """Running count of every space token of arriving prose lines; returns (word, n)."""
-    lines = read_stream(spark, source, PROSE_LINES).select("line")
+    lines = read_stream(spark, source, PROSE_LINES, files_per_batch).select("line")
     counts = tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     table = word_count_table(spark, root)
     run(counts.writeStream.outputMode("update").foreachBatch(_merge_updates(table)), checkpoint)
@@ -106,10 +106,10 @@ PRICE_TOTALS = T.StructType(
 )
 
 
-def run_average_price(spark: SparkSession, source: str, root: str, checkpoint: str) -> DataFrame:
+def run_average_price(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int = 1000) -> DataFrame:
     """Running count and sum of listing prices per bedrooms text; returns
     (bedrooms, n, avg_price)."""
-    listings = parsed_listings(read_stream(spark, source, HOUSE_LINES))
+    listings = parsed_listings(read_stream(spark, source, HOUSE_LINES, files_per_batch))
     totals = listings.groupBy("bedrooms").agg(F.count("price").alias("n"), F.sum("price").alias("total_price"))
     table = KeyedTable(spark, root, ["bedrooms"], "batch_id", PRICE_TOTALS)
     run(totals.writeStream.outputMode("update").foreachBatch(_merge_updates(table)), checkpoint)
@@ -123,10 +123,10 @@ def calls_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, root, ["contact_id"], "recorded_at", BANK_CONTACTS)
 
 
-def run_calls_upsert(spark: SparkSession, source: str, root: str, checkpoint: str) -> DataFrame:
+def run_calls_upsert(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int = 1000) -> DataFrame:
     """Merge arriving call records into a table keyed by contact_id, newest
     recorded_at winning; returns the current table."""
-    calls = read_stream(spark, source, BANK_CONTACTS)
+    calls = read_stream(spark, source, BANK_CONTACTS, files_per_batch)
     table = calls_table(spark, root)
     run(calls.writeStream.foreachBatch(lambda b, i: table.merge(b, i)), checkpoint)
     return table.current()
@@ -148,20 +148,20 @@ def daily_deposit_rates(current: DataFrame) -> DataFrame:
     ).withColumn("rate", F.try_divide(F.col("deposits").cast("double"), F.col("answered").cast("double")))
 
 
-def run_deposit_rate_by_day(spark: SparkSession, source: str, root: str, checkpoint: str) -> DataFrame:
+def run_deposit_rate_by_day(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int = 1000) -> DataFrame:
     """Daily calls and deposits from the call stream.  Rows more than seven
     days late are dropped; the rest merge into a keyed table of current calls,
     so corrections replace earlier versions and each call counts once."""
-    calls = on_time(read_stream(spark, source, BANK_CONTACTS))
+    calls = on_time(read_stream(spark, source, BANK_CONTACTS, files_per_batch))
     table = calls_table(spark, root)
     run(calls.writeStream.foreachBatch(lambda b, i: table.merge(b, i)), checkpoint)
     return daily_deposit_rates(table.current())
 
 
-def run_deposit_scoring(spark: SparkSession, source: str, bundle, output: str, checkpoint: str) -> DataFrame:
+def run_deposit_scoring(spark: SparkSession, source: str, bundle, output: str, checkpoint: str, files_per_batch: int = 1000) -> DataFrame:
     """Score each arriving call with a saved model bundle and append
     (contact_id, recorded_at, probability, prediction) to ``output``."""
-    calls = bank.normalise(read_stream(spark, source, BANK_CONTACTS))
+    calls = bank.normalise(read_stream(spark, source, BANK_CONTACTS, files_per_batch))
     scores = bundle.score(calls, keep=("contact_id", "recorded_at"))
     run(scores.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
     return spark.read.parquet(output)
