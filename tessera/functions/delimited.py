@@ -10,8 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A comma that is followed by an even number of quote marks up to the end of
-# the line, i.e. a comma outside double-quoted text.
-QUOTED_COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# the line, i.e. a comma outside double-quoted text.  The quantifiers are
+# possessive: a run of non-quote characters can never give a quote back, so
+# backtracking cannot change a match and is skipped.
+QUOTED_COMMA = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
 # A decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent.

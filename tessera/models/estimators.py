@@ -8,10 +8,9 @@ string hash that may differ between processes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import Model
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -119,7 +118,7 @@ def training_trace(spark: SparkSession, history: Sequence[float]) -> DataFrame:
     return spark.createDataFrame([(i, float(v)) for i, v in enumerate(history)], "iteration int, objective double")
 
 
-def fit_parallel(fits: dict[str, Callable[[], Model]], parallelism: int | None = None, spark: SparkSession | None = None) -> dict[str, Model]:
+def fit_parallel(fits: dict, parallelism: int | None = None, spark: SparkSession | None = None) -> dict:
     """Run independent fits concurrently from driver threads.
 
     Each fit is itself distributed; running several at once keeps the cluster

@@ -142,6 +142,26 @@ def car_clustering_report(spark: SparkSession, base: str) -> DataFrame:
     return save_table(report, spark, "car_clustering_report")
 
 
+def car_cluster_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per model and cluster: number of cars and mean horsepower, weight and mpg."""
+    points = prepare(spark, base)
+    cars = load_clean(spark, base).select("car_id", "mpg")
+    parts = [
+        assignments(points, name)
+        .join(cars, "car_id")
+        .groupBy("cluster")
+        .agg(
+            F.count(F.lit(1)).alias("cars"),
+            F.avg("horsepower").alias("mean_horsepower"),
+            F.avg("weight").alias("mean_weight"),
+            F.avg("mpg").alias("mean_mpg"),
+        )
+        .select(F.lit(name).alias("model"), "*")
+        for name in ("kmeans", "bisecting")
+    ]
+    return parts[0].unionByName(parts[1])
+
+
 def car_kmeans_cost_by_k(spark: SparkSession, base: str) -> DataFrame:
     """Within-cluster SSE of k-means for k = 2..10 (the elbow table)."""
     points = prepare(spark, base)

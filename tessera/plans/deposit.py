@@ -7,8 +7,8 @@ stored table.  The tuned model is saved together with its encoders (the
 one-hot layout and label map), so scoring later needs only the bundle.
 
 Areas under ROC are exact (:mod:`tessera.operators.curves`); cross-validation
-uses MLlib's ``CrossValidator`` with a fold column drawn from ``contact_id``,
-so folds stay fixed for every setting and independent of the split.
+(:mod:`tessera.models.tuning`) uses a fold column drawn from ``contact_id``, so
+folds stay fixed for every setting and independent of the split.
 """
 
 from __future__ import annotations
@@ -18,13 +18,12 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.models.estimators import (
+    DEFAULT_SEED,
     coefficient_table,
     decision_tree_classifier,
     fit_parallel,
@@ -32,6 +31,7 @@ from tessera.models.estimators import (
     logistic_regression,
     random_forest_classifier,
 )
+from tessera.models.tuning import cross_validate_gbt
 from tessera.operators.curves import area_under_roc, pr_curve, roc_curve
 from tessera.operators.features import OneHotLayout, as_vector
 from tessera.operators.sampling import fold_column
@@ -165,12 +165,6 @@ def deposit_pr_curve(spark: SparkSession, base: str) -> DataFrame:
     return pr_curve(_training_scores(spark, base), "probability", "label")
 
 
-def grid() -> list[tuple[int, int, int]]:
-    """Settings (max_depth, max_bins, max_iter) in ascending order; on equal
-    scores the first one wins."""
-    return [(d, b, i) for d in GRID_DEPTHS for b in GRID_BINS for i in GRID_ROUNDS]
-
-
 def fit_all(spark: SparkSession, data: DepositData) -> None:
     """Fit the four classifiers concurrently (each fit is distributed)."""
     missing = {n: (lambda n=n: ESTIMATORS[n]().fit(data.train)) for n in ESTIMATORS if n not in data.models}
@@ -183,28 +177,19 @@ def tune(spark: SparkSession, data: DepositData, parallelism: int | None = None)
     calls, and the best setting refitted on all of them."""
     if data.tuning is not None:
         return data.tuning
-    if parallelism is None:
-        parallelism = max(1, spark.sparkContext.defaultParallelism)
-    train = data.train.withColumn("fold", fold_column("contact_id", FOLDS, FOLD_SEED))
-    est = gbt_classifier()
-    settings = grid()
-    maps = [{est.maxDepth: d, est.maxBins: b, est.maxIter: i} for d, b, i in settings]
-    evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC", numBins=0
-    )
-    cv = CrossValidator(
-        estimator=est,
-        estimatorParamMaps=maps,
-        evaluator=evaluator,
-        numFolds=FOLDS,
-        foldCol="fold",
-        parallelism=parallelism,
+    train = save_table(
+        data.train.withColumn("fold", fold_column("contact_id", FOLDS, FOLD_SEED)), spark, "deposit_folds"
+    ).select("fold", "label", "features")
+    rows = cross_validate_gbt(
+        spark, train, "fold", FOLDS, GRID_DEPTHS, GRID_BINS, GRID_ROUNDS, DEFAULT_SEED, parallelism
     )
-    cv_model = cv.fit(train)
-    rows = [(d, b, i, float(m)) for (d, b, i), m in zip(settings, cv_model.avgMetrics)]
     table = spark.createDataFrame(rows, "max_depth int, max_bins int, max_iter int, mean_auc double")
+    # Rows are in ascending (max_depth, max_bins, max_iter) order; on equal
+    # scores the first one wins.
     best_index = max(range(len(rows)), key=lambda k: (rows[k][3], -k))
-    data.tuning = Tuning(table, settings[best_index], cv_model.bestModel)
+    d, b, i, _ = rows[best_index]
+    model = gbt_classifier(rounds=i, max_depth=d, max_bins=b).fit(data.train)
+    data.tuning = Tuning(table, (d, b, i), model)
     return data.tuning
 
 

@@ -50,6 +50,7 @@ class KeyedTable:
         self.version = version
         self.schema = schema
         self.compact_every = compact_every
+        self._commits: list[tuple[int, str, str]] | None = None
 
     def _markers(self) -> DataFrame | None:
         try:
@@ -62,12 +63,17 @@ class KeyedTable:
             return None
 
     def committed(self) -> list[tuple[int, str, str]]:
-        """(batch_id, kind, path) of every commit, one per batch id (the first written wins)."""
-        markers = self._markers()
-        if markers is None:
-            return []
-        rows = markers.groupBy("batch_id", "kind").agg(F.min("path").alias("path")).collect()
-        return sorted((r["batch_id"], r["kind"], r["path"]) for r in rows)
+        """(batch_id, kind, path) of every commit, one per batch id and kind.
+
+        Markers are listed once per table object and then kept up to date by
+        its own commits: a table has a single writer, and a new object (after a
+        restart) lists them again.
+        """
+        if self._commits is None:
+            markers = self._markers()
+            rows = [] if markers is None else markers.groupBy("batch_id", "kind").agg(F.min("path").alias("path")).collect()
+            self._commits = sorted((r["batch_id"], r["kind"], r["path"]) for r in rows)
+        return list(self._commits)
 
     def last_batch(self) -> int | None:
         done = self.committed()
@@ -76,6 +82,8 @@ class KeyedTable:
     def _commit(self, batch_id: int, kind: str, path: str) -> None:
         marker = self.spark.createDataFrame([(batch_id, kind, path)], _MARKER_SCHEMA)
         marker.coalesce(1).write.parquet(f"{self.root}/commits/{kind}-{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        self.committed()
+        self._commits = sorted(self._commits + [(batch_id, kind, path)])
 
     def merge(self, batch: DataFrame, batch_id: int) -> bool:
         """Merge one batch; returns False when ``batch_id`` was already committed."""

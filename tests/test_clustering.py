@@ -77,3 +77,11 @@ def test_cost_by_k_and_points(spark, small):
     n = clustering.car_kmeans(spark, small).count()
     assert abs(len(pts) - 0.8 * n) <= 5 * math.sqrt(0.16 * n)
     assert len({r["car_id"] for r in pts}) == len(pts)
+
+
+def test_cluster_profile_sizes(spark, small):
+    rows = clustering.car_cluster_profile(spark, small).collect()
+    n = clustering.car_kmeans(spark, small).count()
+    for model, k in (("kmeans", 4), ("bisecting", 2)):
+        mine = [r for r in rows if r["model"] == model]
+        assert len(mine) == k and sum(r["cars"] for r in mine) == n

@@ -73,3 +73,38 @@ def test_bucketed_running_counts_match_single_bucket(spark, monkeypatch):
     monkeypatch.setattr(curves, "SCORES_PER_BUCKET", 2_000_000)
     b = curves.roc_curve(df, "probability", "label").orderBy("point").collect()
     assert a == b
+
+
+def test_boosting_prefix_equals_shorter_model(spark, small):
+    from pyspark.ml.functions import vector_to_array
+
+    from tessera.models.estimators import gbt_classifier
+    from tessera.models.tuning import prefix_margins
+
+    train = deposit.prepare(spark, small).train
+    long = gbt_classifier(rounds=6, max_depth=3, max_bins=20).fit(train)
+    short = gbt_classifier(rounds=3, max_depth=3, max_bins=20).fit(train)
+    got = prefix_margins(long, train, [3, 6]).select("contact_id", "_m3", "_m6")
+    want = short.transform(train).select("contact_id", vector_to_array("rawPrediction")[1].alias("m"))
+    full = long.transform(train).select("contact_id", vector_to_array("rawPrediction")[1].alias("m"))
+    a = {r["contact_id"]: (r["_m3"], r["_m6"]) for r in got.collect()}
+    for r in want.collect():
+        assert math.isclose(a[r["contact_id"]][0], r["m"], rel_tol=1e-9, abs_tol=1e-12)
+    for r in full.collect():
+        assert math.isclose(a[r["contact_id"]][1], r["m"], rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_cross_validation_grid_and_holdout(spark, medium):
+    small = medium
+    cv = deposit.deposit_cross_validation(spark, small).collect()
+    assert len(cv) == 12 and all(0.65 <= r["mean_auc"] <= 1 for r in cv)
+    best = deposit.deposit_best_model_holdout(spark, small).first()
+    top = max(r["mean_auc"] for r in cv)
+    first = [r for r in cv if r["mean_auc"] == top][0]
+    assert (best["max_depth"], best["max_bins"], best["max_iter"]) == (first["max_depth"], first["max_bins"], first["max_iter"])
+    assert best["test_auc"] >= 0.7
+    comp = {r["model"]: r["test_auc"] for r in deposit.deposit_classification_comparison(spark, small).collect()}
+    assert set(comp) == {"logistic", "decision_tree", "random_forest", "gbt", "tuned_gbt"}
+    assert comp["tuned_gbt"] == best["test_auc"]
+    scores = deposit.deposit_batch_scoring(spark, small)
+    assert scores.count() == scores.select("contact_id").distinct().count()
