@@ -24,7 +24,7 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.models.estimators import fit_parallel, gbt_classifier
+from tessera.models.estimators import fit_concurrency, fit_parallel, gbt_classifier
 from tessera.operators.curves import area_under_roc
 
 
@@ -51,7 +51,9 @@ def sized_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION
 
     Iterative fits run one job per tree level and round; on small inputs a
     task per tiny partition costs more than the work it carries, while large
-    inputs keep one task per million rows.
+    inputs keep one task per million rows.  Write the result once (for
+    example with :func:`tessera.workspace.save_table`) so fits read stored,
+    right-sized files instead of repeating the shuffle.
     """
     n = df.count()
     return df.repartition(max(1, math.ceil(n / rows_per_partition)))
@@ -70,7 +72,8 @@ def cross_validate_gbt(
 ) -> list[tuple[int, int, int, float]]:
     """Mean validation AUC of the raw margin for every (depth, bins, rounds)."""
     top = max(rounds)
-    train = sized_partitions(train)
+    if parallelism is None:
+        parallelism = fit_concurrency(spark, train)
 
     def fit_and_score(d: int, b: int, k: int) -> dict[int, float]:
         # Fold models live only for scoring and their lineage is a few rounds

@@ -15,7 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.models.estimators import bisecting_kmeans, fit_parallel, kmeans
+from tessera.models.estimators import bisecting_kmeans, fit_concurrency, fit_parallel, kmeans
 from tessera.operators.metrics import silhouette, within_cluster_sse
 from tessera.operators.sampling import keyed_sample
 from tessera.plans.cars import SAMPLE_FRACTION, SAMPLE_SEED, load_clean
@@ -41,7 +41,7 @@ def prepare(spark: SparkSession, base: str) -> CarPoints:
     """Clean cars with their feature vector, written once per run and input folder."""
     key = (spark.sparkContext.applicationId, base)
     if key not in _PREPARED:
-        clean = load_clean(spark, base).select("car_id", *FEATURES)
+        clean = load_clean(spark, base).select("car_id", *FEATURES, "mpg")
         assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(clean)
         _PREPARED[key] = CarPoints(save_table(assembled, spark, "car_points"))
     return _PREPARED[key]
@@ -145,11 +145,10 @@ def car_clustering_report(spark: SparkSession, base: str) -> DataFrame:
 def car_cluster_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per model and cluster: number of cars and mean horsepower, weight and mpg."""
     points = prepare(spark, base)
-    cars = load_clean(spark, base).select("car_id", "mpg")
     parts = [
-        assignments(points, name)
-        .join(cars, "car_id")
-        .groupBy("cluster")
+        fitted(points, name)
+        .transform(points.table)
+        .groupBy(F.col("cluster").cast("int").alias("cluster"))
         .agg(
             F.count(F.lit(1)).alias("cars"),
             F.avg("horsepower").alias("mean_horsepower"),
@@ -166,6 +165,6 @@ def car_kmeans_cost_by_k(spark: SparkSession, base: str) -> DataFrame:
     """Within-cluster SSE of k-means for k = 2..10 (the elbow table)."""
     points = prepare(spark, base)
     fits = {k: (lambda k=k: kmeans(k, SEED).fit(points.table)) for k in COST_KS}
-    models = fit_parallel(fits, spark=spark)
+    models = fit_parallel(fits, fit_concurrency(spark, points.table), spark)
     rows = [(k, float(models[k].summary.trainingCost)) for k in COST_KS]
     return spark.createDataFrame(rows, "k int, sse double")

@@ -26,12 +26,13 @@ from tessera.models.estimators import (
     DEFAULT_SEED,
     coefficient_table,
     decision_tree_classifier,
+    fit_concurrency,
     fit_parallel,
     gbt_classifier,
     logistic_regression,
     random_forest_classifier,
 )
-from tessera.models.tuning import cross_validate_gbt
+from tessera.models.tuning import cross_validate_gbt, sized_partitions
 from tessera.operators.curves import area_under_roc, pr_curve, roc_curve
 from tessera.operators.features import OneHotLayout, as_vector
 from tessera.operators.sampling import fold_column
@@ -169,7 +170,7 @@ def fit_all(spark: SparkSession, data: DepositData) -> None:
     """Fit the four classifiers concurrently (each fit is distributed)."""
     missing = {n: (lambda n=n: ESTIMATORS[n]().fit(data.train)) for n in ESTIMATORS if n not in data.models}
     if missing:
-        data.models.update(fit_parallel(missing, spark=spark))
+        data.models.update(fit_parallel(missing, fit_concurrency(spark, data.train), spark))
 
 
 def tune(spark: SparkSession, data: DepositData, parallelism: int | None = None) -> Tuning:
@@ -177,9 +178,8 @@ def tune(spark: SparkSession, data: DepositData, parallelism: int | None = None)
     calls, and the best setting refitted on all of them."""
     if data.tuning is not None:
         return data.tuning
-    train = save_table(
-        data.train.withColumn("fold", fold_column("contact_id", FOLDS, FOLD_SEED)), spark, "deposit_folds"
-    ).select("fold", "label", "features")
+    folds = data.train.withColumn("fold", fold_column("contact_id", FOLDS, FOLD_SEED))
+    train = save_table(sized_partitions(folds), spark, "deposit_folds").select("fold", "label", "features")
     rows = cross_validate_gbt(
         spark, train, "fold", FOLDS, GRID_DEPTHS, GRID_BINS, GRID_ROUNDS, DEFAULT_SEED, parallelism
     )

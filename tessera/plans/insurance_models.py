@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tessera.models.estimators import (
     coefficient_table,
     decision_tree_regressor,
+    fit_concurrency,
     fit_parallel,
     gbt_regressor,
     linear_regression,
@@ -131,7 +132,7 @@ def insurance_regression_comparison(spark: SparkSession, base: str) -> DataFrame
     data = prepare(spark, base)
     missing = {n: (lambda n=n: ESTIMATORS[n]().fit(data.train)) for n in ESTIMATORS if n not in data.models}
     if missing:
-        data.models.update(fit_parallel(missing, spark=spark))
+        data.models.update(fit_parallel(missing, fit_concurrency(spark, data.train), spark))
     parts = [
         regression_metrics(predictions(data, name, data.test), "charges", "prediction").select(
             F.lit(name).alias("model"), "rmse", "r2"
