@@ -15,6 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.vectors import unpack_vector
 from tessera.models.estimators import bisecting_kmeans, fit_concurrency, fit_parallel, kmeans
 from tessera.operators.metrics import silhouette, within_cluster_sse
 from tessera.operators.sampling import keyed_sample
@@ -92,18 +93,14 @@ def car_cluster_centers(spark: SparkSession, base: str) -> DataFrame:
 def car_cluster_points(spark: SparkSession, base: str) -> DataFrame:
     """The keyed 80% sample of k-means assignments with each car's center."""
     points = prepare(spark, base)
-    kept = keyed_sample(assignments(points, "kmeans"), "car_id", SAMPLE_FRACTION, SAMPLE_SEED)
+    assigned = fitted(points, "kmeans").transform(points.table).withColumn("cluster", F.col("cluster").cast("int"))
+    kept = keyed_sample(assigned, "car_id", SAMPLE_FRACTION, SAMPLE_SEED)
     c = centers(spark, points, "kmeans").select(
         "cluster", F.col("horsepower").alias("center_x"), F.col("weight").alias("center_y")
     )
     # k rows: broadcast.
     return kept.join(F.broadcast(c), "cluster").select(
-        "car_id",
-        F.col("horsepower").cast("double").alias("x"),
-        F.col("weight").cast("double").alias("y"),
-        "cluster",
-        "center_x",
-        "center_y",
+        "car_id", *unpack_vector("features", ["x", "y"]), "cluster", "center_x", "center_y"
     )
 
 
