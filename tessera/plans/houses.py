@@ -2,8 +2,8 @@
 
 Fields are not quoted: ``MLS,Location,Price,Bedrooms,...``.  A line loses one
 trailing CR; blank lines are skipped; every line containing ``Bedrooms`` is
-dropped as a header (also a data line that happens to contain the word, the
-rule the original job used).  The rest split at every comma; a line parses if
+dropped as a header (also a data line that happens to contain the word, so
+the rule stays one substring test).  The rest split at every comma; a line parses if
 it has at least 4 fields and its price (field 2, trimmed) is a decimal number.
 Bedrooms stay the text as written, so ``3``, `` 3`` and ``3.0`` are
 different keys.

@@ -13,13 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.delimited import is_blank
 from tessera.functions.text import char_count, space_tokens, token_count
 from tessera.operators.aggregates import top_k
 from tessera.sources.tables import read_table
 from tessera.workspace import save_table
 
 
+# An empty line or one made only of spaces, tabs, carriage returns and line feeds.
+BLANK_LINE = "\\A[ \\t\\r\\n]*\\z"
+
+
 def tokens(lines: DataFrame, line: str = "line", drop_empty: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per space token of each line (``word``), with ``keep`` columns."""
     out = lines.select(*keep, F.explode(space_tokens(line)).alias("word"))
@@ -82,7 +85,7 @@ def text_line_summary(spark: SparkSession, base: str) -> DataFrame:
     lines = read_table(spark, base, "prose_lines").select("source", "line")
     return lines.groupBy("source").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(is_blank("line"), 1)).alias("blank_lines"),
+        F.count(F.when(F.col("line").rlike(BLANK_LINE), 1)).alias("blank_lines"),
         F.sum(token_count("line")).cast("long").alias("tokens"),
         F.max(char_count("line")).cast("int").alias("max_chars"),
     )
