@@ -73,7 +73,7 @@ def run_airports_in_country(spark: SparkSession, source: str, output: str, check
 
 def _merge_updates(table: KeyedTable) -> Callable[[DataFrame, int], None]:
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        table.merge(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, unique_keys=True)
 
     return merge
 

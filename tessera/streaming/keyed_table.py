@@ -85,13 +85,18 @@ class KeyedTable:
         self.committed()
         self._commits = sorted(self._commits + [(batch_id, kind, path)])
 
-    def merge(self, batch: DataFrame, batch_id: int) -> bool:
-        """Merge one batch; returns False when ``batch_id`` was already committed."""
+    def merge(self, batch: DataFrame, batch_id: int, unique_keys: bool = False) -> bool:
+        """Merge one batch; returns False when ``batch_id`` was already committed.
+
+        ``unique_keys=True`` states that the batch already holds one row per
+        key (an aggregate's output), which skips the per-batch reduction.
+        """
         done = self.committed()
         if any(b == batch_id and k == "delta" for b, k, _ in done):
             return False
         path = f"{self.root}/deltas/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        newest = latest_by_key(batch.select(*self.schema.fieldNames()), self.keys, self.version)
+        rows = batch.select(*self.schema.fieldNames())
+        newest = rows if unique_keys else latest_by_key(rows, self.keys, self.version)
         newest.write.parquet(path)
         self._commit(batch_id, "delta", path)
         last_base = max((b for b, k, _ in done if k == "base"), default=-1)
