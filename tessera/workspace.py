@@ -13,7 +13,6 @@ also cuts the lineage of long plans.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -66,14 +65,3 @@ def save_table(df: DataFrame, spark: SparkSession, name: str, fmt: str = "parque
     path = new_path(spark, name)
     df.write.format(fmt).save(path)
     return spark.read.format(fmt).load(path)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a committed output (with its ``_SUCCESS`` marker) is at ``path``."""
-    if path.startswith("file:") or path.startswith("/"):
-        local = path[5:] if path.startswith("file:") else path
-        return os.path.exists(os.path.join(local, "_SUCCESS"))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
