@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -244,6 +245,25 @@ def deposit_classification_comparison(spark: SparkSession, base: str) -> DataFra
     return save_table(spark.createDataFrame(rows, "model string, test_auc double"), spark, "deposit_comparison")
 
 
+def deposit_model_calibration(spark: SparkSession, base: str, groups: int = 10) -> DataFrame:
+    """Per probability decile of the tuned model on the test calls: calls, mean
+    predicted probability and observed deposit rate.  Decile edges are
+    approximate quantiles of the scores; bucketing and counting are one
+    partial-aggregated pass."""
+    t = holdout(spark, base)
+    data = prepare(spark, base)
+    scored_test = t.model.transform(data.test).select("label", vector_to_array("probability")[1].alias("p"))
+    probs = [i / groups for i in range(1, groups)]
+    cuts = scored_test.agg(F.percentile_approx("p", probs, 10_000).alias("c")).first()["c"] or []
+    splits = [-float("inf")] + sorted(set(cuts)) + [float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol="p", outputCol="_b").transform(scored_test)
+    return bucketed.groupBy(F.col("_b").cast("int").alias("decile")).agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.avg("p").alias("mean_probability"),
+        F.avg("label").alias("observed_rate"),
+    )
+
+
 @dataclass
 class ScoringBundle:
     model: GBTClassificationModel

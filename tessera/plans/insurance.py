@@ -123,10 +123,10 @@ def feature_pipeline() -> Pipeline:
     return Pipeline(stages=[indexer, assembler])
 
 
-def feature_vectors(clean: DataFrame) -> DataFrame:
-    """(policy_id, label, features vector) for clean policies."""
+def feature_vectors(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(policy_id, label, features vector, keep...) for clean policies."""
     model = feature_pipeline().fit(clean)
-    return model.transform(clean).select("policy_id", F.col("charges").alias("label"), "features")
+    return model.transform(clean).select("policy_id", F.col("charges").alias("label"), "features", *keep)
 
 
 def insurance_feature_vectors(spark: SparkSession, base: str) -> DataFrame:

@@ -54,7 +54,7 @@ def prepare(spark: SparkSession, base: str) -> PolicyFeatures:
     """Encoded clean policies with their split, written once per run and input folder."""
     key = (spark.sparkContext.applicationId, base)
     if key not in _PREPARED:
-        fv = feature_vectors(load_clean(spark, base)).withColumn(
+        fv = feature_vectors(load_clean(spark, base), keep=("smoker", "region")).withColumn(
             "split", split_label("policy_id", [TRAIN_SHARE, 1 - TRAIN_SHARE], ["train", "test"], SPLIT_SEED)
         )
         _PREPARED[key] = PolicyFeatures(save_table(fv, spark, "insurance_features"))
@@ -127,6 +127,19 @@ def insurance_gbt_regression(spark: SparkSession, base: str) -> DataFrame:
     return predictions(data, "gbt", data.test)
 
 
+def insurance_residuals_by_group(spark: SparkSession, base: str) -> DataFrame:
+    """Mean and sample spread of the linear model's test residuals per smoker
+    status and region: where the linear fit is weakest."""
+    data = prepare(spark, base)
+    scored = fitted(data, "linear").transform(data.test)
+    residual = F.col("label") - F.col("prediction")
+    return scored.groupBy("smoker", "region").agg(
+        F.count(F.lit(1)).alias("policies"),
+        F.avg(residual).alias("mean_residual"),
+        F.stddev_samp(residual).alias("residual_stddev"),
+    )
+
+
 def insurance_regression_comparison(spark: SparkSession, base: str) -> DataFrame:
     """Test RMSE and R-squared of the four regressors on one split, written as a table."""
     data = prepare(spark, base)

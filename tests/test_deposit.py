@@ -108,3 +108,11 @@ def test_cross_validation_grid_and_holdout(spark, medium):
     assert comp["tuned_gbt"] == best["test_auc"]
     scores = deposit.deposit_batch_scoring(spark, small)
     assert scores.count() == scores.select("contact_id").distinct().count()
+
+
+def test_calibration_deciles(spark, medium):
+    rows = deposit.deposit_model_calibration(spark, medium).orderBy("decile").collect()
+    n_test = deposit.prepare(spark, medium).test.count()
+    assert sum(r["calls"] for r in rows) == n_test and 1 <= len(rows) <= 10
+    means = [r["mean_probability"] for r in rows]
+    assert means == sorted(means) and all(0 <= r["observed_rate"] <= 1 for r in rows)

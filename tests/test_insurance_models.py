@@ -68,3 +68,11 @@ def test_tree_models_and_comparison(spark, medium):
     assert set(comp) == {"linear", "decision_tree", "random_forest", "gbt"}
     r2, rmse = _r2(im.insurance_gbt_regression(spark, medium).collect())
     assert math.isclose(comp["gbt"][1], r2, rel_tol=1e-9) and math.isclose(comp["gbt"][0], rmse, rel_tol=1e-9)
+
+
+def test_residuals_by_group_cover_test_rows(spark, medium):
+    rows = im.insurance_residuals_by_group(spark, medium).collect()
+    test = im.insurance_linear_regression(spark, medium).collect()
+    assert sum(r["policies"] for r in rows) == len(test)
+    total = sum(r["charges"] - r["prediction"] for r in test)
+    assert math.isclose(sum(r["mean_residual"] * r["policies"] for r in rows), total, rel_tol=1e-6, abs_tol=1e-3)
