@@ -118,6 +118,25 @@ def house_listing_quarantine_summary(spark: SparkSession, base: str) -> DataFram
     return classify_house_lines(_lines(spark, base)).groupBy("outcome").agg(F.count(F.lit(1)).alias("lines"))
 
 
+def bedrooms_format(text: Column) -> Column:
+    """How a bedrooms value is written: plain digits, padded with spaces,
+    a decimal with a zero fraction, empty, or something else."""
+    return (
+        F.when(text.rlike("^[0-9]+$"), F.lit("plain"))
+        .when(text.rlike("^ *[0-9]+ *$"), F.lit("padded"))
+        .when(text.rlike("^ *[0-9]+\\.0+ *$"), F.lit("decimal"))
+        .when(F.trim(text) == "", F.lit("empty"))
+        .otherwise(F.lit("other"))
+    )
+
+
+def house_bedrooms_formats(spark: SparkSession, base: str) -> DataFrame:
+    """Parsed listings per way the bedrooms text is written, to size the
+    cleaning a bedroom-count key needs."""
+    listings = parsed_listings(_lines(spark, base))
+    return listings.groupBy(bedrooms_format(F.col("bedrooms")).alias("format")).agg(F.count(F.lit(1)).alias("lines"))
+
+
 # The listing rules in DuckDB SQL: (line_id, l, f, outcome) per line.
 HOUSE_OUTCOMES_SQL = r"""
 src AS (
@@ -149,6 +168,20 @@ COUNT_SUM_PRICE_BY_BEDROOMS_SQL = (
     + "SELECT bedrooms, count(price)::BIGINT AS n, sum(price) AS total_price FROM parsed GROUP BY bedrooms"
 )
 
+HOUSE_BEDROOMS_FORMATS_SQL = (
+    "WITH "
+    + HOUSE_OUTCOMES_SQL
+    + r"""
+SELECT CASE WHEN regexp_full_match(bedrooms, '[0-9]+') THEN 'plain'
+            WHEN regexp_full_match(bedrooms, ' *[0-9]+ *') THEN 'padded'
+            WHEN regexp_full_match(bedrooms, ' *[0-9]+\.0+ *') THEN 'decimal'
+            WHEN trim(bedrooms) = '' THEN 'empty'
+            ELSE 'other' END AS format,
+       count(*)::BIGINT AS lines
+FROM parsed GROUP BY 1
+"""
+)
+
 HOUSE_LISTING_QUARANTINE_SUMMARY_SQL = (
     "WITH " + HOUSE_OUTCOMES_SQL + "SELECT outcome, count(*)::BIGINT AS lines FROM outcomes GROUP BY outcome"
 )

@@ -8,6 +8,7 @@ CASES = [
     (houses.average_price_by_bedrooms, houses.AVERAGE_PRICE_BY_BEDROOMS_SQL),
     (houses.count_sum_price_by_bedrooms, houses.COUNT_SUM_PRICE_BY_BEDROOMS_SQL),
     (houses.house_listing_quarantine_summary, houses.HOUSE_LISTING_QUARANTINE_SUMMARY_SQL),
+    (houses.house_bedrooms_formats, houses.HOUSE_BEDROOMS_FORMATS_SQL),
 ]
 
 
