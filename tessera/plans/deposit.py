@@ -215,6 +215,7 @@ def save_bundle(spark: SparkSession, model: GBTClassificationModel, encoded: Ban
 
 
 def holdout(spark: SparkSession, base: str) -> Tuning:
+    """The tuned model with its test AUC, saved once as a scoring bundle."""
     data = prepare(spark, base)
     tuning = tune(spark, data)
     if tuning.test_auc is None:
@@ -236,11 +237,14 @@ def deposit_classification_comparison(spark: SparkSession, base: str) -> DataFra
     """Test AUC of the four classifiers and the tuned one, written as a table."""
     data = prepare(spark, base)
     fit_all(spark, data)
-    rows = []
-    for name in ESTIMATORS:
+
+    def test_auc(name: str) -> float | None:
         out = fitted(data, name).transform(data.test)
         score = raw_score() if name == "gbt" else vector_to_array("probability")[1]
-        rows.append((name, area_under_roc(out.select("label", score.alias("s")), "s", "label")))
+        return area_under_roc(out.select("label", score.alias("s")), "s", "label")
+
+    aucs = fit_parallel({n: (lambda n=n: test_auc(n)) for n in ESTIMATORS}, spark=spark)
+    rows = [(n, aucs[n]) for n in ESTIMATORS]
     rows.append(("tuned_gbt", holdout(spark, base).test_auc))
     return save_table(spark.createDataFrame(rows, "model string, test_auc double"), spark, "deposit_comparison")
 
