@@ -85,3 +85,20 @@ def test_cluster_profile_sizes(spark, small):
     for model, k in (("kmeans", 4), ("bisecting", 2)):
         mine = [r for r in rows if r["model"] == model]
         assert len(mine) == k and sum(r["cars"] for r in mine) == n
+
+
+def test_kmeans_centers_near_member_means(spark, medium):
+    rows = clustering.car_kmeans(spark, medium).collect()
+    cs = {(r["cluster"], r["feature"]): r["value"] for r in clustering.car_cluster_centers(spark, medium).collect() if r["model"] == "kmeans"}
+    for c in range(4):
+        members = [r for r in rows if r["cluster"] == c]
+        assert members
+        for f in ("horsepower", "weight"):
+            mean = sum(r[f] for r in members) / len(members)
+            assert abs(cs[(c, f)] - mean) <= 0.01 * abs(mean)
+    costs = {r["k"]: r["sse"] for r in clustering.car_kmeans_cost_by_k(spark, medium).collect()}
+    xs = [(r["horsepower"], r["weight"]) for r in rows]
+    mx = sum(x for x, _ in xs) / len(xs)
+    my = sum(y for _, y in xs) / len(xs)
+    total = sum((x - mx) ** 2 + (y - my) ** 2 for x, y in xs)
+    assert all(0 < v <= total for v in costs.values())
