@@ -67,9 +67,8 @@ def unquote(value: Column | str) -> Column:
         (F.length(v) >= 2) & v.startswith('"') & v.endswith('"'),
         v.substr(F.lit(2), F.length(v) - 2),
     ).otherwise(v)
-    return F.when(v == NULL_MARKER, F.lit(None).cast("string")).otherwise(
-        F.replace(inner, F.lit('""'), F.lit('"'))
-    )
+    collapsed = F.when(inner.contains('""'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(inner)
+    return F.when(v == NULL_MARKER, F.lit(None).cast("string")).otherwise(collapsed)
 
 
 def is_decimal(text: Column | str) -> Column:

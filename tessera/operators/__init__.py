@@ -1,6 +1,7 @@
 """Reusable DataFrame operators.
 
 - ``aggregates``  counts, sums, keyed averages, products, top-k
+- ``filters``     exact, null-safe, numeric and substring filters; key/value pairs
 - ``profiling``   describe, category counts, distinct estimates, correlations,
                   histograms, 2-D densities, grouped quantiles
 - ``sampling``    keyed samples, splits and folds; ordered previews
