@@ -138,24 +138,61 @@ def on_time(calls: DataFrame, days: int = LATE_ALLOWANCE_DAYS) -> DataFrame:
     return calls.where(lag <= F.lit(days * DAY_MICROS))
 
 
+CALLS_BY_DAY = T.StructType(BANK_CONTACTS.fields + [T.StructField("call_day", T.DateType())])
+
+DAILY_RATES = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("calls", T.LongType()),
+        T.StructField("answered", T.LongType()),
+        T.StructField("deposits", T.LongType()),
+        T.StructField("rate", T.DoubleType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
 def daily_deposit_rates(current: DataFrame) -> DataFrame:
-    """(day, calls, answered, deposits, rate) per UTC day of the call."""
+    """(day, calls, answered, deposits, rate) per UTC day of the call (``call_day``)."""
     answer = F.lower(F.trim("deposit"))
-    return current.groupBy(bank.utc_date("contacted_at").alias("day")).agg(
+    return current.groupBy(F.col("call_day").alias("day")).agg(
         F.count(F.lit(1)).alias("calls"),
         F.count(F.when(answer.isin("yes", "no"), 1)).alias("answered"),
         F.count(F.when(answer == "yes", 1)).alias("deposits"),
     ).withColumn("rate", F.try_divide(F.col("deposits").cast("double"), F.col("answered").cast("double")))
 
 
-def run_deposit_rate_by_day(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int = 1000) -> DataFrame:
-    """Daily calls and deposits from the call stream.  Rows more than seven
-    days late are dropped; the rest merge into a keyed table of current calls,
-    so corrections replace earlier versions and each call counts once."""
-    calls = on_time(read_stream(spark, source, BANK_CONTACTS, files_per_batch))
-    table = calls_table(spark, root)
-    run(calls.writeStream.foreachBatch(lambda b, i: table.merge(b, i)), checkpoint)
-    return daily_deposit_rates(table.current())
+def run_deposit_rate_by_day(
+    spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int = 1000
+) -> DataFrame:
+    """Daily calls and deposits from the call stream, kept up to date batch by batch.
+
+    Rows more than seven days late are dropped.  The rest merge into a keyed
+    table of current calls, partitioned by call day (a call never changes its
+    day).  Each batch then recomputes only the days it touched, reading just
+    those partitions, and merges their new totals into a table keyed by day;
+    so corrections replace earlier versions and each call counts once.  A
+    batch replayed after a restart skips the call merge and finishes the
+    daily update if it had not been committed.
+    """
+    calls = on_time(read_stream(spark, source, BANK_CONTACTS, files_per_batch)).withColumn(
+        "call_day", bank.utc_date("contacted_at")
+    )
+    table = KeyedTable(spark, f"{root}/calls", ["contact_id"], "recorded_at", CALLS_BY_DAY, partition_col="call_day")
+    daily = KeyedTable(spark, f"{root}/daily", ["day"], "batch_id", DAILY_RATES)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch, batch_id)
+        if any(b == batch_id and k == "delta" for b, k, _ in daily.committed()):
+            return
+        # The days one batch touches are bounded by its time span.
+        days = [r["call_day"] for r in batch.select("call_day").distinct().collect()]
+        if days:
+            rates = daily_deposit_rates(table.current(days)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            daily.merge(rates, batch_id, unique_keys=True)
+
+    run(calls.writeStream.foreachBatch(update), checkpoint)
+    return daily.current().drop("batch_id")
 
 
 def run_deposit_scoring(spark: SparkSession, source: str, bundle, output: str, checkpoint: str, files_per_batch: int = 1000) -> DataFrame:

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -43,8 +44,10 @@ class KeyedTable:
         version: str,
         schema: T.StructType,
         compact_every: int = 32,
+        partition_col: str | None = None,
     ) -> None:
         self.spark = spark
+        self.partition_col = partition_col
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.version = version
@@ -97,7 +100,7 @@ class KeyedTable:
         path = f"{self.root}/deltas/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         rows = batch.select(*self.schema.fieldNames())
         newest = rows if unique_keys else latest_by_key(rows, self.keys, self.version)
-        newest.write.parquet(path)
+        self._write(newest, path)
         self._commit(batch_id, "delta", path)
         last_base = max((b for b, k, _ in done if k == "base"), default=-1)
         pending = sum(1 for b, k, _ in done if k == "delta" and b > last_base) + 1
@@ -108,11 +111,22 @@ class KeyedTable:
     def compact(self, batch_id: int) -> None:
         """Write the current state as a base covering every batch up to ``batch_id``."""
         path = f"{self.root}/bases/base-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        self.current().write.parquet(path)
+        self._write(self.current(), path)
         self._commit(batch_id, "base", path)
 
-    def current(self) -> DataFrame:
-        """One row per key: the newest committed version."""
+    def _write(self, rows: DataFrame, path: str) -> None:
+        writer = rows.write
+        if self.partition_col:
+            writer = writer.partitionBy(self.partition_col)
+        writer.parquet(path)
+
+    def current(self, partitions: list | None = None) -> DataFrame:
+        """One row per key: the newest committed version.
+
+        With a partition column (a value that never changes for a key, such as
+        the day of a call) ``partitions`` restricts the read to those values;
+        the filter prunes whole folders of the base and of every delta.
+        """
         done = self.committed()
         bases = [(b, p) for b, k, p in done if k == "base"]
         start, paths = -1, []
@@ -122,7 +136,14 @@ class KeyedTable:
         paths += [p for b, k, p in done if k == "delta" and b > start]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        if self.partition_col:
+            # Each partitioned folder is discovered on its own, then unioned.
+            parts = [self.spark.read.schema(self.schema).parquet(p) for p in paths]
+            rows = reduce(DataFrame.unionByName, parts)
+        else:
+            rows = self.spark.read.schema(self.schema).parquet(*paths)
+        if partitions is not None and self.partition_col:
+            rows = rows.where(F.col(self.partition_col).isin(list(partitions)))
         if len(paths) == 1 and bases:
             return rows
         return latest_by_key(rows, self.keys, self.version)

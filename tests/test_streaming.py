@@ -55,3 +55,16 @@ def test_streaming_word_count_survives_restart(spark):
     assert got == {"the": 2, "cat": 3, "": 3, "dog": 1, "The": 1}
     # Running again with no new files changes nothing.
     assert {r["word"]: r["n"] for r in jobs.run_word_count(spark, landing, root, ckpt).collect()} == got
+
+
+def test_partitioned_keyed_table_reads_selected_partitions(spark):
+    schema = T.StructType(SCHEMA.fields + [T.StructField("day", T.DateType())])
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    t0 = dt.datetime(2024, 1, 1)
+    table = KeyedTable(spark, new_path(spark, "by_day"), ["id"], "at", schema, compact_every=2, partition_col="day")
+    rows = [(1, "a", t0, d1), (2, "b", t0, d2)]
+    table.merge(spark.createDataFrame(rows, schema), 0)
+    table.merge(spark.createDataFrame([(1, "a2", t0 + dt.timedelta(hours=1), d1)], schema), 1)
+    table.merge(spark.createDataFrame([(3, "c", t0, d2)], schema), 2)
+    assert {r["id"]: r["v"] for r in table.current([d1]).collect()} == {1: "a2"}
+    assert {r["id"]: r["v"] for r in table.current().collect()} == {1: "a2", 2: "b", 3: "c"}
