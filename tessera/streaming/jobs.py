@@ -101,19 +101,25 @@ PRICE_TOTALS = T.StructType(
         T.StructField("bedrooms", T.StringType()),
         T.StructField("n", T.LongType()),
         T.StructField("total_price", T.DoubleType()),
+        T.StructField("avg_price", T.DoubleType()),
         T.StructField("batch_id", T.LongType()),
     ]
 )
 
 
 def run_average_price(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int = 1000) -> DataFrame:
-    """Running count and sum of listing prices per bedrooms text; returns
-    (bedrooms, n, avg_price)."""
+    """Running count and sum of listing prices per bedrooms text, written with
+    the average they give to a table keyed by bedrooms; returns (bedrooms, n,
+    avg_price)."""
     listings = parsed_listings(read_stream(spark, source, HOUSE_LINES, files_per_batch))
-    totals = listings.groupBy("bedrooms").agg(F.count("price").alias("n"), F.sum("price").alias("total_price"))
+    totals = (
+        listings.groupBy("bedrooms")
+        .agg(F.count("price").alias("n"), F.sum("price").alias("total_price"))
+        .withColumn("avg_price", F.col("total_price") / F.col("n"))
+    )
     table = KeyedTable(spark, root, ["bedrooms"], "batch_id", PRICE_TOTALS)
     run(totals.writeStream.outputMode("update").foreachBatch(_merge_updates(table)), checkpoint)
-    return table.current().select("bedrooms", "n", (F.col("total_price") / F.col("n")).alias("avg_price"))
+    return table.current().select("bedrooms", "n", "avg_price")
 
 
 # Record streams merged by key ------------------------------------------------
