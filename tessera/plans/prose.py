@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import char_count, space_tokens, token_count
 from tessera.operators.aggregates import top_k
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_line_column, read_table
 from tessera.workspace import save_table
 
 
@@ -35,7 +35,7 @@ def count_words(lines: DataFrame, line: str = "line", drop_empty: bool = False)
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "prose_lines").select("line")
+    return read_line_column(spark, base, "prose_lines")
 
 
 def word_count(spark: SparkSession, base: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from tessera.sources.tables import (
     read_csv_inferred,
     read_csv_strings,
+    read_line_column,
     read_table,
     read_text_lines,
     table_path,
@@ -12,6 +13,7 @@ from tessera.sources.tables import (
 __all__ = [
     "read_csv_inferred",
     "read_csv_strings",
+    "read_line_column",
     "read_table",
     "read_text_lines",
     "table_path",

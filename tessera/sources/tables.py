@@ -28,6 +28,12 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
+def read_line_column(spark: SparkSession, base: str, name: str, column: str = "line") -> DataFrame:
+    """Only the text column of a stored line table, read with a one-column
+    string schema (the scan reads nothing else)."""
+    return spark.read.schema(f"`{column}` string").parquet(table_path(base, name))
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of a text file or folder (``value`` string), blank lines kept."""
     return spark.read.schema("value string").text(path)
