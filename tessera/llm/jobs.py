@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import language, mixing, packing, secrets, sharding, simhash, spans, vector_search
+from tessera.llm import language, main_text, mixing, packing, personal_data, secrets, sharding, simhash, spans, vector_search
 from tessera.llm.numbering import with_position
 from tessera.workspace import save_table
 
@@ -138,3 +138,17 @@ def span_report(found: DataFrame, kinds: list[str]) -> DataFrame:
         F.sha2(spans.as_text(base), 256).alias("base_sha256"),
         spans.as_text(F.col("found")).alias("spans"),
     )
+
+
+def document_personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data in every document, with its places."""
+    docs = _table(spark, base, "documents")
+    model = personal_data.train(docs)
+    found = docs.select("doc_id", personal_data.find_personal_data(F.col("text"), model).alias("found"))
+    return span_report(found, personal_data.KINDS[:4])
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = main_text.extract_main_text(_table(spark, base, "pages").select("page_id", "url", "html"), "html", "text")
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
