@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from tessera.workspace import save_table
 
 _LEVELS = (1, 4, 16)
-_PAIRS = 1 << 16
 _QUERY_ROWS, _CANDIDATE_ROWS = 1024, 4096
 
 
@@ -61,27 +60,22 @@ def block_top_k(
     scores[np.take_along_axis(own, likely, axis=1)] = -np.inf
     threshold = scores.min(axis=1) - 1e-9 * norms - 1e-6
     alive = ~own
-    row = col = None
     for of_q, of_c in stats:
-        if row is None:
-            row, col = np.nonzero(alive & (of_q @ of_c.T >= threshold[:, None]))
-        else:
-            keep = _products(of_q, of_c, row, col) >= threshold[row]
-            row, col = row[keep], col[keep]
-    exact = _products(queries, candidates, row, col)
-    order = np.lexsort((ids[col], -exact, row))
-    row, col, exact = row[order], col[order], exact[order]
-    best = np.arange(len(row)) - np.searchsorted(row, row) < k
-    return row[best], ids[col[best]], exact[best]
-
-
-def _products(a: np.ndarray, b: np.ndarray, row: np.ndarray, col: np.ndarray) -> np.ndarray:
-    """Inner products of paired rows, a part at a time."""
-    out = np.empty(len(row), dtype=np.result_type(a, b))
-    for at in range(0, len(row), _PAIRS):
-        part = slice(at, at + _PAIRS)
-        out[part] = np.einsum("ij,ij->i", a[row[part]], b[col[part]])
-    return out
+        alive &= of_q @ of_c.T >= threshold[:, None]
+    # Exact scores for the candidates that any query still needs.
+    left = np.flatnonzero(alive.any(axis=0))
+    # Whole numbers below 2^53 are exact as doubles, whose products are much faster.
+    exact = (q @ c[left].T) if norms.max(initial=0) < 1 << 52 else queries @ candidates[left].T
+    lowest = np.finfo(np.float64).min if exact.dtype == np.float64 else np.iinfo(np.int64).min
+    exact = np.where(alive[:, left], exact, lowest)
+    k = min(k, len(left))
+    if not k:
+        return np.zeros(0, np.int64), ids[:0], np.zeros(0, np.int64)
+    row, col = np.nonzero((exact >= np.partition(exact, -k, axis=1)[:, -k, None]) & (exact > lowest))
+    score, found = exact[row, col].astype(np.int64), ids[left[col]]
+    order = np.lexsort((found, -score, row))
+    best = order[np.arange(len(row)) - np.searchsorted(row, row) < k]
+    return row[best], found[best], score[best]
 
 
 def _blocks(df: DataFrame, rows: int, names: tuple[str, str]) -> DataFrame:
