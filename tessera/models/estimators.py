@@ -118,25 +118,16 @@ def training_trace(spark: SparkSession, history: Sequence[float]) -> DataFrame:
     return spark.createDataFrame([(i, float(v)) for i, v in enumerate(history)], "iteration int, objective double")
 
 
-def fit_concurrency(spark: SparkSession, data: DataFrame) -> int:
-    """How many fits to run at once: as many as it takes for their tasks to
-    fill the cluster's cores.  An input with at least as many partitions as
-    there are cores already fills the cluster with one fit, so large inputs
-    are fitted one model at a time (and never cached several times over)."""
-    cores = spark.sparkContext.defaultParallelism
-    return max(1, cores // max(1, data.rdd.getNumPartitions()))
+FITS_AT_ONCE = 4
 
 
-def fit_parallel(fits: dict, parallelism: int | None = None, spark: SparkSession | None = None) -> dict:
-    """Run independent fits concurrently from driver threads.
+def fit_parallel(fits: dict) -> dict:
+    """Run independent fits from driver threads, four at a time.
 
-    Each fit is itself distributed; running several at once keeps the cluster
-    busy between the many small jobs an iterative fit submits.
+    Each fit is itself distributed; a few at once keep the cluster busy between
+    the many small jobs an iterative fit submits, and bound how often the
+    training rows are cached.
     """
-    if parallelism is None:
-        cores = spark.sparkContext.defaultParallelism if spark is not None else 4
-        parallelism = cores
-    parallelism = max(1, min(len(fits), parallelism))
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+    with ThreadPoolExecutor(max_workers=FITS_AT_ONCE) as pool:
         futures = {name: pool.submit(fit) for name, fit in fits.items()}
         return {name: f.result() for name, f in futures.items()}

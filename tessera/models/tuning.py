@@ -15,7 +15,6 @@ half).
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from itertools import product
 
@@ -24,7 +23,7 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.models.estimators import fit_concurrency, fit_parallel, gbt_classifier
+from tessera.models.estimators import fit_parallel, gbt_classifier
 from tessera.operators.curves import area_under_roc
 
 
@@ -43,22 +42,6 @@ def prefix_margins(model: GBTClassificationModel, rows: DataFrame, rounds: Seque
     return out
 
 
-ROWS_PER_PARTITION = 1_000_000
-
-
-def sized_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Repartition by row count, about ``rows_per_partition`` rows each.
-
-    Iterative fits run one job per tree level and round; on small inputs a
-    task per tiny partition costs more than the work it carries, while large
-    inputs keep one task per million rows.  Write the result once (for
-    example with :func:`tessera.workspace.save_table`) so fits read stored,
-    right-sized files instead of repeating the shuffle.
-    """
-    n = df.count()
-    return df.repartition(max(1, math.ceil(n / rows_per_partition)))
-
-
 def cross_validate_gbt(
     spark: SparkSession,
     train: DataFrame,
@@ -68,12 +51,9 @@ def cross_validate_gbt(
     bins: Sequence[int],
     rounds: Sequence[int],
     seed: int,
-    parallelism: int | None = None,
 ) -> list[tuple[int, int, int, float]]:
     """Mean validation AUC of the raw margin for every (depth, bins, rounds)."""
     top = max(rounds)
-    if parallelism is None:
-        parallelism = fit_concurrency(spark, train)
 
     def fit_and_score(d: int, b: int, k: int) -> dict[int, float]:
         # Fold models live only for scoring and their lineage is a few rounds
@@ -89,7 +69,7 @@ def cross_validate_gbt(
             margins.unpersist()
 
     jobs = {(d, b, k): (lambda d=d, b=b, k=k: fit_and_score(d, b, k)) for d, b, k in product(depths, bins, range(folds))}
-    scores = fit_parallel(jobs, parallelism=parallelism, spark=spark)
+    scores = fit_parallel(jobs)
     return [
         (d, b, r, sum(scores[(d, b, k)][r] for k in range(folds)) / folds)
         for d, b, r in product(depths, bins, rounds)

@@ -7,7 +7,8 @@ running sums are built in ordered buckets instead:
 
 1. count positives and negatives per distinct score (partial aggregation, so a
    score shared by a third of the rows is still one row per partition);
-2. cut the distinct scores into ordered buckets at approximate quantiles and
+2. cut the distinct scores into ordered buckets at approximate quantiles, as
+   many as the session has shuffle partitions, and
    take running sums inside each bucket (one window partition per bucket);
 3. add each bucket's offset, a running sum over the small per-bucket totals,
    joined back as a broadcast whose size is the bucket count we chose.
@@ -24,9 +25,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SCORES_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
-
 
 def score_counts(df: DataFrame, score: str, label: str, positive: float = 1.0) -> DataFrame:
     """(s, pos, neg) per distinct score."""
@@ -41,18 +39,12 @@ def score_counts(df: DataFrame, score: str, label: str, positive: float = 1.0) -
 def running_counts(counts: DataFrame) -> DataFrame:
     """(s, pos, neg, rank, cum_pos, cum_neg): rank 1 is the highest score;
     cumulative counts include the score itself."""
-    stats = counts.agg(F.count(F.lit(1)).alias("d")).first()
-    distinct = stats["d"] if stats else 0
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(distinct / SCORES_PER_BUCKET)))
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        cuts = counts.agg(F.percentile_approx("s", probs, 10 * buckets).alias("c")).first()["c"]
-        splits = sorted(set(cuts))
-        splits = [-math.inf] + [c for c in splits] + [math.inf]
-        bucketed = Bucketizer(splits=splits, inputCol="s", outputCol="_b").transform(counts)
-        bucketed = bucketed.withColumn("_b", (F.lit(len(splits) - 2) - F.col("_b")).cast("int"))
-    else:
-        bucketed = counts.withColumn("_b", F.lit(0))
+    buckets = max(2, int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = counts.agg(F.percentile_approx("s", probs, 10 * buckets).alias("c")).first()["c"] or [0.0]
+    splits = [-math.inf, *sorted(set(cuts)), math.inf]
+    bucketed = Bucketizer(splits=splits, inputCol="s", outputCol="_b").transform(counts)
+    bucketed = bucketed.withColumn("_b", (F.lit(len(splits) - 2) - F.col("_b")).cast("int"))
     inner = Window.partitionBy("_b").orderBy(F.col("s").desc()).rowsBetween(Window.unboundedPreceding, 0)
     local = bucketed.select(
         "s",
@@ -147,21 +139,3 @@ def area_under_roc(df: DataFrame, score: str, label: str, positive: float = 1.0)
     below = F.lit(float(n)) - F.col("cum_neg")
     num = run.agg(F.sum(F.col("pos") * (below + F.col("neg") / 2.0)).alias("a")).first()["a"]
     return float(num) / (float(p) * float(n))
-
-
-def area_under_roc_by_group(df: DataFrame, group: str, score: str, label: str, positive: float = 1.0) -> DataFrame:
-    """(group, auc) for many small groups (folds, models) in one plan.
-
-    Ranks come from a window partitioned by (group, score) counts, so this
-    suits groups whose distinct scores fit a task; use :func:`area_under_roc`
-    for one large scored table.
-    """
-    is_pos = (F.col(label) == F.lit(positive)).cast("long")
-    counts = df.groupBy(group, F.col(score).cast("double").alias("s")).agg(
-        F.sum(is_pos).alias("pos"), F.sum(1 - is_pos).alias("neg")
-    )
-    w = Window.partitionBy(group).orderBy(F.col("s").asc()).rowsBetween(Window.unboundedPreceding, -1)
-    below = counts.withColumn("_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
-    return below.groupBy(group).agg(
-        (F.sum(F.col("pos") * (F.col("_below") + F.col("neg") / 2.0)) / (F.sum("pos") * F.sum("neg"))).alias("auc")
-    )

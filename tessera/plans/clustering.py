@@ -12,14 +12,15 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Model
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.vectors import unpack_vector
-from tessera.models.estimators import bisecting_kmeans, fit_concurrency, fit_parallel, kmeans
+from tessera.models.estimators import bisecting_kmeans, fit_parallel, kmeans
 from tessera.operators.metrics import silhouette, within_cluster_sse
 from tessera.operators.sampling import keyed_sample
 from tessera.plans.cars import SAMPLE_FRACTION, SAMPLE_SEED, load_clean
+from tessera.sources.tables import table_version
 from tessera.workspace import save_table
 
 FEATURES = ("horsepower", "weight")
@@ -35,12 +36,12 @@ class CarPoints:
     models: dict[str, Model] = field(default_factory=dict)
 
 
-_PREPARED: dict[tuple[str, str], CarPoints] = {}
+_PREPARED: dict[tuple[str, str, str], CarPoints] = {}
 
 
 def prepare(spark: SparkSession, base: str) -> CarPoints:
     """Clean cars with their feature vector, written once per run and input folder."""
-    key = (spark.sparkContext.applicationId, base)
+    key = (spark.sparkContext.applicationId, base, table_version(spark, base, "cars"))
     if key not in _PREPARED:
         clean = load_clean(spark, base).select("car_id", *FEATURES, "mpg")
         assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(clean)
@@ -162,6 +163,16 @@ def car_kmeans_cost_by_k(spark: SparkSession, base: str) -> DataFrame:
     """Within-cluster SSE of k-means for k = 2..10 (the elbow table)."""
     points = prepare(spark, base)
     fits = {k: (lambda k=k: kmeans(k, SEED).fit(points.table)) for k in COST_KS}
-    models = fit_parallel(fits, fit_concurrency(spark, points.table), spark)
-    rows = [(k, float(models[k].summary.trainingCost)) for k in COST_KS]
-    return spark.createDataFrame(rows, "k int, sse double")
+    models = fit_parallel(fits)
+    # The training summary measures against the centers before their last move.
+    costs = [F.sum(nearest_distance(models[k].clusterCenters())) for k in COST_KS]
+    sums = points.table.agg(F.array(*costs).alias("costs"))
+    return sums.select(F.posexplode("costs").alias("at", "sse")).select(
+        (F.col("at") + COST_KS.start).cast("int").alias("k"), "sse"
+    )
+
+
+def nearest_distance(centers: list) -> Column:
+    """Squared Euclidean distance of a car to the nearest of ``centers``."""
+    apart = lambda c: sum((F.pow(F.col(f).cast("double") - float(x), 2) for f, x in zip(FEATURES, c)), F.lit(0.0))
+    return F.array_min(F.array(*[apart(c) for c in centers]))

@@ -27,13 +27,12 @@ from tessera.models.estimators import (
     DEFAULT_SEED,
     coefficient_table,
     decision_tree_classifier,
-    fit_concurrency,
     fit_parallel,
     gbt_classifier,
     logistic_regression,
     random_forest_classifier,
 )
-from tessera.models.tuning import cross_validate_gbt, sized_partitions
+from tessera.models.tuning import cross_validate_gbt
 from tessera.operators.curves import area_under_roc, pr_curve, roc_curve
 from tessera.operators.features import OneHotLayout, as_vector
 from tessera.operators.sampling import fold_column
@@ -47,6 +46,7 @@ from tessera.plans.bank import (
     normalise,
     raw_calls,
 )
+from tessera.sources.tables import table_version
 from tessera.workspace import durable_path, save_table
 
 FOLDS = 5
@@ -81,12 +81,12 @@ class DepositData:
         return self.table.where(F.col("split") == "test")
 
 
-_PREPARED: dict[tuple[str, str], DepositData] = {}
+_PREPARED: dict[tuple[str, str, str], DepositData] = {}
 
 
 def prepare(spark: SparkSession, base: str) -> DepositData:
     """Encoded labelled calls with split and feature vector, built once per run."""
-    key = (spark.sparkContext.applicationId, base)
+    key = (spark.sparkContext.applicationId, base, table_version(spark, base, "bank_contacts"))
     if key not in _PREPARED:
         encoded = build_features(spark, raw_calls(spark, base))
         table = encoded.table.select("contact_id", "label", "split", as_vector("features").alias("features"))
@@ -171,18 +171,18 @@ def fit_all(spark: SparkSession, data: DepositData) -> None:
     """Fit the four classifiers concurrently (each fit is distributed)."""
     missing = {n: (lambda n=n: ESTIMATORS[n]().fit(data.train)) for n in ESTIMATORS if n not in data.models}
     if missing:
-        data.models.update(fit_parallel(missing, fit_concurrency(spark, data.train), spark))
+        data.models.update(fit_parallel(missing))
 
 
-def tune(spark: SparkSession, data: DepositData, parallelism: int | None = None) -> Tuning:
+def tune(spark: SparkSession, data: DepositData) -> Tuning:
     """Five-fold cross-validated AUC of the boosted-tree grid on the training
     calls, and the best setting refitted on all of them."""
     if data.tuning is not None:
         return data.tuning
     folds = data.train.withColumn("fold", fold_column("contact_id", FOLDS, FOLD_SEED))
-    train = save_table(sized_partitions(folds), spark, "deposit_folds").select("fold", "label", "features")
+    train = save_table(folds, spark, "deposit_folds").select("fold", "label", "features")
     rows = cross_validate_gbt(
-        spark, train, "fold", FOLDS, GRID_DEPTHS, GRID_BINS, GRID_ROUNDS, DEFAULT_SEED, parallelism
+        spark, train, "fold", FOLDS, GRID_DEPTHS, GRID_BINS, GRID_ROUNDS, DEFAULT_SEED
     )
     table = spark.createDataFrame(rows, "max_depth int, max_bins int, max_iter int, mean_auc double")
     # Rows are in ascending (max_depth, max_bins, max_iter) order; on equal

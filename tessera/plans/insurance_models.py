@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from tessera.models.estimators import (
     coefficient_table,
     decision_tree_regressor,
-    fit_concurrency,
     fit_parallel,
     gbt_regressor,
     linear_regression,
@@ -27,6 +26,7 @@ from tessera.models.estimators import (
 from tessera.operators.metrics import regression_metrics
 from tessera.operators.sampling import split_label
 from tessera.plans.insurance import FEATURES, feature_vectors, load_clean
+from tessera.sources.tables import table_version
 from tessera.workspace import save_table
 
 SPLIT_SEED = 1
@@ -47,12 +47,12 @@ class PolicyFeatures:
         return self.table.where(F.col("split") == "test")
 
 
-_PREPARED: dict[tuple[str, str], PolicyFeatures] = {}
+_PREPARED: dict[tuple[str, str, str], PolicyFeatures] = {}
 
 
 def prepare(spark: SparkSession, base: str) -> PolicyFeatures:
     """Encoded clean policies with their split, written once per run and input folder."""
-    key = (spark.sparkContext.applicationId, base)
+    key = (spark.sparkContext.applicationId, base, table_version(spark, base, "insurance_policies"))
     if key not in _PREPARED:
         fv = feature_vectors(load_clean(spark, base), keep=("smoker", "region")).withColumn(
             "split", split_label("policy_id", [TRAIN_SHARE, 1 - TRAIN_SHARE], ["train", "test"], SPLIT_SEED)
@@ -145,7 +145,7 @@ def insurance_regression_comparison(spark: SparkSession, base: str) -> DataFrame
     data = prepare(spark, base)
     missing = {n: (lambda n=n: ESTIMATORS[n]().fit(data.train)) for n in ESTIMATORS if n not in data.models}
     if missing:
-        data.models.update(fit_parallel(missing, fit_concurrency(spark, data.train), spark))
+        data.models.update(fit_parallel(missing))
     parts = [
         regression_metrics(predictions(data, name, data.test), "charges", "prediction").select(
             F.lit(name).alias("model"), "rmse", "r2"

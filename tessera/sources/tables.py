@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.sources.schemas import RAW_TABLES
@@ -28,6 +29,16 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
+def table_version(spark: SparkSession, base: str, name: str) -> str:
+    """Changes whenever a file of a stored table is added, removed or rewritten."""
+    files = spark.read.parquet(table_path(base, name)).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+    )
+    one = F.xxhash64("file_path", "file_size", "file_modification_time")
+    row = files.distinct().agg(F.count("*"), F.bit_xor(one)).first()
+    return f"{row[0]}-{row[1]}"
+
+
 def read_line_column(spark: SparkSession, base: str, name: str, column: str = "line") -> DataFrame:
     """Only the text column of a stored line table, read with a one-column
     string schema (the scan reads nothing else)."""
@@ -48,9 +59,10 @@ def read_csv_inferred(spark: SparkSession, path: str, schema: T.StructType | Non
 
 
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """CSV with a header; every column stays a string, spaces inside values kept."""
+    """CSV with a header; every column stays a string; spaces and line breaks inside values are kept."""
     return (
         spark.read.option("header", True)
+        .option("multiLine", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header at a new ``path``.
 
     Nulls become empty fields, quotes inside values are doubled, text is quoted
     where needed, and surrounding spaces are kept.  Each task writes its own
-    part file; ``single_file=True`` funnels everything through one task and is
-    meant for small exports only.
+    part file with a header.
     """
-    out = df.coalesce(1) if single_file else df
     (
-        out.write.option("header", True)
+        df.write.option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

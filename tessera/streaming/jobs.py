@@ -73,7 +73,7 @@ def run_airports_in_country(spark: SparkSession, source: str, output: str, check
 
 def _merge_updates(table: KeyedTable) -> Callable[[DataFrame, int], None]:
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, unique_keys=True)
+        table.merge(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, True, running=True)
 
     return merge
 
@@ -189,13 +189,12 @@ def run_deposit_rate_by_day(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, batch_id)
-        if any(b == batch_id and k == "delta" for b, k, _ in daily.committed()):
-            return
         # The days one batch touches are bounded by its time span.
         days = [r["call_day"] for r in batch.select("call_day").distinct().collect()]
         if days:
-            rates = daily_deposit_rates(table.current(days)).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            daily.merge(rates, batch_id, unique_keys=True)
+            # Later states of the call table win, whichever stream merged them.
+            state = F.lit(len(table.committed())).cast("long")
+            daily.merge(daily_deposit_rates(table.current(days)).withColumn("batch_id", state), batch_id, unique_keys=True)
 
     run(calls.writeStream.foreachBatch(update), checkpoint)
     return daily.current().drop("batch_id")

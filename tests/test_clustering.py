@@ -102,3 +102,17 @@ def test_kmeans_centers_near_member_means(spark, medium):
     my = sum(y for _, y in xs) / len(xs)
     total = sum((x - mx) ** 2 + (y - my) ** 2 for x, y in xs)
     assert all(0 < v <= total for v in costs.values())
+
+
+def test_cost_by_k_uses_the_final_centers(spark, medium):
+    costs = {r["k"]: r["sse"] for r in clustering.car_kmeans_cost_by_k(spark, medium).collect()}
+    four = next(r["sse"] for r in clustering.car_within_cluster_sse(spark, medium).collect() if r["model"] == "kmeans")
+    assert math.isclose(costs[4], four, rel_tol=1e-9)
+
+
+def test_results_follow_a_grown_table(spark, small, tmp_path):
+    cars = spark.read.parquet(f"{small}/cars.parquet")
+    cars.limit(40).write.parquet(f"{tmp_path}/cars.parquet")
+    before = clustering.car_kmeans(spark, str(tmp_path)).count()
+    cars.subtract(cars.limit(40)).write.mode("append").parquet(f"{tmp_path}/cars.parquet")
+    assert clustering.car_kmeans(spark, str(tmp_path)).count() > before

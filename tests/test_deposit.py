@@ -62,17 +62,20 @@ def test_roc_and_pr_match_brute_force(spark):
     assert math.isclose(area_under_roc(df, "probability", "label"), _auc(rows), rel_tol=1e-12)
 
 
-def test_bucketed_running_counts_match_single_bucket(spark, monkeypatch):
+def test_running_counts_do_not_depend_on_the_buckets(spark):
     from tessera.operators import curves
 
     df = spark.range(5000).selectExpr("cast((id * 7919) % 1000 as double) / 1000 as probability", "cast(id % 3 = 0 as double) as label")
-    exact = curves.area_under_roc(df, "probability", "label")
-    monkeypatch.setattr(curves, "SCORES_PER_BUCKET", 50)
-    assert math.isclose(curves.area_under_roc(df, "probability", "label"), exact, rel_tol=1e-12)
-    a = curves.roc_curve(df, "probability", "label").orderBy("point").collect()
-    monkeypatch.setattr(curves, "SCORES_PER_BUCKET", 2_000_000)
-    b = curves.roc_curve(df, "probability", "label").orderBy("point").collect()
-    assert a == b
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    found = []
+    try:
+        for buckets in ("2", "50"):
+            spark.conf.set("spark.sql.shuffle.partitions", buckets)
+            points = curves.roc_curve(df, "probability", "label").orderBy("point").collect()
+            found.append((curves.area_under_roc(df, "probability", "label"), points))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert math.isclose(found[0][0], found[1][0], rel_tol=1e-12) and found[0][1] == found[1][1]
 
 
 def test_boosting_prefix_equals_shorter_model(spark, small):

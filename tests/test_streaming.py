@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import types as T
 
 from tessera.streaming import jobs
@@ -34,7 +36,7 @@ def test_keyed_table_newest_wins_replay_and_restart(spark):
     assert _state(table) == {1: "a2", 2: "b"}
     # The third merge triggers compaction; state is unchanged by it.
     assert table.merge(_rows(spark, [(3, "c", t0)]), 2)
-    assert any(k == "base" for _, k, _ in table.committed())
+    assert any(c.kind == "base" for c in table.committed())
     # A new object on the same folder (a restarted job) sees the same state.
     again = KeyedTable(spark, root, ["id"], "at", SCHEMA, compact_every=3)
     assert again.last_batch() == 2 and _state(again) == {1: "a2", 2: "b", 3: "c"}
@@ -68,3 +70,27 @@ def test_partitioned_keyed_table_reads_selected_partitions(spark):
     table.merge(spark.createDataFrame([(3, "c", t0, d2)], schema), 2)
     assert {r["id"]: r["v"] for r in table.current([d1]).collect()} == {1: "a2"}
     assert {r["id"]: r["v"] for r in table.current().collect()} == {1: "a2", 2: "b", 3: "c"}
+
+
+def test_new_checkpoint_merges_its_batches_and_totals_refuse_it(spark):
+    from pyspark.errors import StreamingQueryException
+
+    landing, root = new_path(spark, "rows"), new_path(spark, "merged")
+    t0 = dt.datetime(2024, 1, 1)
+
+    def deliver(rows):
+        _rows(spark, rows).write.mode("append").parquet(landing)
+        table = KeyedTable(spark, root, ["id"], "at", SCHEMA)
+        stream = spark.readStream.schema(SCHEMA).parquet(landing).writeStream.foreachBatch(lambda b, i: table.merge(b, i))
+        stream.option("checkpointLocation", new_path(spark, "ckpt")).trigger(availableNow=True).start().awaitTermination()
+        return _state(table)
+
+    assert deliver([(1, "a", t0)]) == {1: "a"}
+    assert deliver([(2, "b", t0), (1, "a2", t0 + dt.timedelta(days=1))]) == {1: "a2", 2: "b"}
+
+    # Made-up prose; the running counts of a new checkpoint start at zero again.
+    lines, counts = new_path(spark, "lines"), new_path(spark, "wc")
+    spark.createDataFrame([(1, "a.txt", "the cat")], "line_id long, source string, line string").write.parquet(lines)
+    jobs.run_word_count(spark, lines, counts, new_path(spark, "ckpt"))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        jobs.run_word_count(spark, lines, counts, new_path(spark, "ckpt"))
