@@ -243,7 +243,7 @@ def deposit_classification_comparison(spark: SparkSession, base: str) -> DataFra
         score = raw_score() if name == "gbt" else vector_to_array("probability")[1]
         return area_under_roc(out.select("label", score.alias("s")), "s", "label")
 
-    aucs = fit_parallel({n: (lambda n=n: test_auc(n)) for n in ESTIMATORS}, spark=spark)
+    aucs = fit_parallel({n: (lambda n=n: test_auc(n)) for n in ESTIMATORS})
     rows = [(n, aucs[n]) for n in ESTIMATORS]
     rows.append(("tuned_gbt", holdout(spark, base).test_auc))
     return save_table(spark.createDataFrame(rows, "model string, test_auc double"), spark, "deposit_comparison")
