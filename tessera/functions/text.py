@@ -6,6 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -28,8 +31,8 @@ def upper_case(text: Column | str) -> Column:
 
 
 def normalise_category(text: Column | str) -> Column:
-    """Category text with surrounding spaces trimmed and lower-cased."""
-    return F.lower(F.trim(_col(text)))
+    """Category text with surrounding white space trimmed and lower-cased."""
+    return F.lower(F.trim(_col(text), F.lit(WHITE_SPACE)))
 
 
 def char_count(text: Column | str) -> Column:

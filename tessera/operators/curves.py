@@ -25,6 +25,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.workspace import save_table
+
 
 def score_counts(df: DataFrame, score: str, label: str, positive: float = 1.0) -> DataFrame:
     """(s, pos, neg) per distinct score."""
@@ -84,7 +86,7 @@ def _totals(counts: DataFrame):
 def roc_curve(df: DataFrame, score: str, label: str, positive: float = 1.0) -> DataFrame:
     """(point, threshold, fpr, tpr): (0, 0) first, one point per distinct score
     in descending order, then (1, 1); thresholds of the added points are null."""
-    counts = score_counts(df, score, label, positive)
+    counts = save_table(score_counts(df, score, label, positive), df.sparkSession, "score_counts")
     p, n = _totals(counts)
     run = running_counts(counts)
     spark = df.sparkSession
@@ -105,7 +107,7 @@ def pr_curve(df: DataFrame, score: str, label: str, positive: float = 1.0) -> Da
     """(point, threshold, recall, precision): one point per distinct score in
     descending order, after a first point with recall 0 and the first
     threshold's precision (its threshold is null)."""
-    counts = score_counts(df, score, label, positive)
+    counts = save_table(score_counts(df, score, label, positive), df.sparkSession, "score_counts")
     p, _ = _totals(counts)
     run = running_counts(counts)
     precision = F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
@@ -131,7 +133,7 @@ def area_under_roc(df: DataFrame, score: str, label: str, positive: float = 1.0)
     With per-score counts this is sum(pos * (negatives below + neg / 2)) / (P * N),
     and negatives below a score come from the same running sums.
     """
-    counts = score_counts(df, score, label, positive)
+    counts = save_table(score_counts(df, score, label, positive), df.sparkSession, "score_counts")
     p, n = _totals(counts)
     if not p or not n:
         return None

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -138,6 +138,42 @@ def deposit_rate_by_category(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def no_deposit_chance_by_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per job, the chance that one call in each month of the year brings no deposit."""
+    rate = F.avg((F.col("deposit") == "yes").cast("double"))
+    rows = model_rows(raw_calls(spark, base)).where("month is not null")
+    monthly = rows.groupBy("job", "month").agg((1 - rate).alias("none"))
+    return monthly.groupBy("job").agg(F.count("*").alias("months"), F.product("none").alias("no_deposit_chance"))
+
+
+def bank_contact_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """Per month of the call: corrected calls, their mean number of versions, and
+    how often a deposit answer flipped, to size the correcting stream."""
+    answer = normalise_category("deposit")
+    calls = raw_calls(spark, base).select(
+        "contact_id", "recorded_at", "contacted_at", F.when(answer.isin(*ANSWERS), answer).alias("answer")
+    )
+    versions = calls.dropDuplicates(["contact_id", "recorded_at"])
+    earlier = Window.partitionBy("contact_id").orderBy("recorded_at").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.last("answer", ignorenulls=True).over(earlier)
+    per_call = (
+        versions.withColumn("flip", F.col("answer") != before)
+        .groupBy("contact_id")
+        .agg(
+            F.max_by("contacted_at", "recorded_at").alias("contacted_at"),
+            F.count("*").alias("versions"),
+            F.count_if("flip").alias("flips"),
+        )
+    )
+    corrected = F.col("versions") > 1
+    return per_call.groupBy(F.trunc(utc_date("contacted_at"), "month").alias("month_start")).agg(
+        F.count("*").alias("calls"),
+        F.count_if(corrected).alias("corrected_calls"),
+        F.avg(F.when(corrected, F.col("versions"))).alias("versions_per_corrected_call"),
+        F.sum("flips").alias("deposit_flips"),
+    )
+
+
 def bank_category_index(spark: SparkSession, base: str) -> DataFrame:
     """Index of each categorical feature value by descending frequency over model rows."""
     return category_index(model_rows(raw_calls(spark, base)), ONE_HOT_COLUMNS).select(
@@ -152,9 +188,10 @@ def bank_one_hot_encoding(spark: SparkSession, base: str) -> DataFrame:
 
 def deposit_label_index(spark: SparkSession, base: str) -> DataFrame:
     """Label per deposit answer: 0.0 for the more frequent, 1.0 for the rarer."""
-    rows = model_rows(raw_calls(spark, base))
-    labels = frequency_labels(rows, "deposit")
-    return rows.groupBy("deposit").agg(F.count(F.lit(1)).alias("n")).withColumn("label", map_labels("deposit", labels))
+    counts = model_rows(raw_calls(spark, base)).groupBy("deposit").agg(F.count(F.lit(1)).alias("n"))
+    # At most two rows: the answers.
+    order = Window.orderBy(F.col("n").desc(), F.col("deposit"))
+    return counts.withColumn("label", (F.row_number().over(order) - 1).cast("double"))
 
 
 def split_column() -> F.Column:
@@ -207,12 +244,12 @@ latest AS (
   SELECT * FROM bank_contacts
   QUALIFY row_number() OVER (PARTITION BY contact_id ORDER BY recorded_at DESC) = 1),
 model AS (
-  SELECT contact_id, age, lower(trim(job)) AS job, lower(trim(marital)) AS marital,
-         lower(trim(education)) AS education, lower(trim("default")) AS "default", balance,
-         lower(trim(housing)) AS housing, lower(trim(loan)) AS loan, lower(trim(contact)) AS contact, day,
-         lower(trim(month)) AS month, duration, campaign, pdays, previous, lower(trim(poutcome)) AS poutcome,
-         lower(trim(deposit)) AS deposit, contacted_at, recorded_at
-  FROM latest WHERE lower(trim(deposit)) IN ('yes', 'no'))
+  SELECT contact_id, age, lower(trim(job, ' \t\n\x0b\f\r')) AS job, lower(trim(marital, ' \t\n\x0b\f\r')) AS marital,
+         lower(trim(education, ' \t\n\x0b\f\r')) AS education, lower(trim("default", ' \t\n\x0b\f\r')) AS "default", balance,
+         lower(trim(housing, ' \t\n\x0b\f\r')) AS housing, lower(trim(loan, ' \t\n\x0b\f\r')) AS loan, lower(trim(contact, ' \t\n\x0b\f\r')) AS contact, day,
+         lower(trim(month, ' \t\n\x0b\f\r')) AS month, duration, campaign, pdays, previous, lower(trim(poutcome, ' \t\n\x0b\f\r')) AS poutcome,
+         lower(trim(deposit, ' \t\n\x0b\f\r')) AS deposit, contacted_at, recorded_at
+  FROM latest WHERE lower(trim(deposit, ' \t\n\x0b\f\r')) IN ('yes', 'no'))
 """
 
 BANK_CONTACTS_LATEST_SQL = "WITH " + LATEST_CALLS_SQL + "SELECT * FROM latest"
@@ -321,3 +358,29 @@ def _correlation_sql() -> str:
 
 
 BANK_CORRELATION_MATRIX_SQL = _correlation_sql()
+
+NO_DEPOSIT_CHANCE_BY_JOB_SQL = (
+    "WITH "
+    + LATEST_CALLS_SQL
+    + """, m AS (SELECT job, month, avg(CASE WHEN deposit = 'yes' THEN 0.0 ELSE 1.0 END) AS none
+            FROM model WHERE month IS NOT NULL GROUP BY job, month)
+SELECT job, count(*)::BIGINT AS months, product(none) AS no_deposit_chance FROM m GROUP BY job
+"""
+)
+
+BANK_CONTACT_CORRECTIONS_SQL = """
+WITH v AS (
+  SELECT contact_id, recorded_at, any_value(contacted_at) AS contacted_at,
+         any_value(lower(trim(deposit, ' \t\n\x0b\f\r'))) AS deposit
+  FROM bank_contacts GROUP BY contact_id, recorded_at),
+answers AS (
+  SELECT contact_id, deposit <> lag(deposit) OVER (PARTITION BY contact_id ORDER BY recorded_at) AS flip
+  FROM v WHERE deposit IN ('yes', 'no')),
+flips AS (SELECT contact_id, count(*) FILTER (WHERE flip) AS flips FROM answers GROUP BY contact_id),
+c AS (SELECT contact_id, arg_max(contacted_at, recorded_at) AS contacted_at, count(*) AS versions FROM v GROUP BY contact_id)
+SELECT date_trunc('month', DATE '1970-01-01' + CAST(epoch_us(contacted_at) // 86400000000 AS INTEGER))::DATE AS month_start,
+       count(*)::BIGINT AS calls, count(*) FILTER (WHERE versions > 1)::BIGINT AS corrected_calls,
+       avg(versions) FILTER (WHERE versions > 1) AS versions_per_corrected_call,
+       coalesce(sum(flips), 0)::BIGINT AS deposit_flips
+FROM c LEFT JOIN flips USING (contact_id) GROUP BY 1
+"""

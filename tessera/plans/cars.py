@@ -40,7 +40,7 @@ def clean_cars(spark: SparkSession, cars: DataFrame) -> CleanCars:
         "status", F.when(F.col("horsepower").isNotNull(), F.lit("clean")).otherwise(F.lit("quarantined"))
     )
     marked.write.partitionBy("status").parquet(path)
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(marked.schema).parquet(path)
     clean = stored.where(F.col("status") == "clean").select(*cars.columns)
     quarantine = stored.where(F.col("status") == "quarantined").select(
         *cars.columns, F.lit("horsepower is missing").alias("reason")
@@ -72,7 +72,7 @@ def car_pair_density(spark: SparkSession, base: str) -> DataFrame:
 CARS_CLEAN_SQL = """
 clean AS (
   SELECT DISTINCT car_id, mpg, cylinders, displacement, horsepower, weight, acceleration, year, origin,
-         lower(trim(name)) AS name
+         lower(trim(name, ' \t\n\x0b\f\r')) AS name
   FROM cars WHERE horsepower IS NOT NULL)
 """
 

@@ -43,7 +43,9 @@ def outcome(line: Column, fields: Column) -> Column:
 
 def classify_house_lines(lines: DataFrame) -> DataFrame:
     """Every line with its outcome and, for parsed lines, (mls, location, price, bedrooms)."""
-    s = lines.select("line_id", "line", strip_cr("line").alias("_l")).withColumn("_f", split_plain("_l"))
+    s = lines.select("line_id", "line", strip_cr("line").alias("_l"))
+    # Catalyst does not inline a generator, so each line is split once.
+    s = s.select("*", F.explode(F.array(split_plain("_l"))).alias("_f"))
     oc = outcome(F.col("_l"), F.col("_f"))
     ok = oc == "parsed"
     return s.select(
@@ -77,8 +79,9 @@ def parse_house_lines(spark: SparkSession, lines: DataFrame) -> ParsedListings:
     partitioned by outcome, and read back as the parsed table, the quarantine
     (line_id, line, reason) and the per-outcome counts."""
     path = new_path(spark, "house_lines_parse")
-    classify_house_lines(lines).write.partitionBy("outcome").parquet(path)
-    stored = spark.read.parquet(path)
+    classified = classify_house_lines(lines)
+    classified.write.partitionBy("outcome").parquet(path)
+    stored = spark.read.schema(classified.schema).parquet(path)
     parsed = stored.where(F.col("outcome") == "parsed").select("line_id", "mls", "location", "price", "bedrooms")
     quarantine = stored.where(F.col("outcome").isin("short", "bad_price")).select(
         "line_id", "line", F.col("outcome").alias("reason")

@@ -20,7 +20,7 @@ from tessera.functions.text import normalise_category
 from tessera.operators.dedup import one_per_key
 from tessera.operators.profiling import describe_columns, grouped_quantiles
 from tessera.sources.tables import read_table
-from tessera.workspace import new_path
+from tessera.workspace import new_path, save_table
 
 CATEGORIES = ("sex", "smoker", "region")
 FEATURES = ("age", "bmi", "smoker_idx", "sex_idx")
@@ -68,7 +68,7 @@ def clean_policies(spark: SparkSession, policies: DataFrame) -> CleanPolicies:
         "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined"))
     )
     marked.write.partitionBy("status").parquet(path)
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(marked.schema).parquet(path)
     clean = stored.where(F.col("status") == "clean").select(*policies.columns)
     quarantine = stored.where(F.col("status") == "quarantined").select(*policies.columns, "reason")
     clean.createOrReplaceTempView("insurance_clean")
@@ -77,8 +77,21 @@ def clean_policies(spark: SparkSession, policies: DataFrame) -> CleanPolicies:
 
 def load_clean(spark: SparkSession, base: str) -> DataFrame:
     """Clean policies as a plan, without writing (for jobs that only read them)."""
-    raw = read_table(spark, base, "insurance_policies")
-    return with_reason(normalised(raw)).where(F.col("reason").isNull()).drop("reason")
+    return valid_policies(read_table(spark, base, "insurance_policies"))
+
+
+def valid_policies(policies: DataFrame) -> DataFrame:
+    """Normalised policies, one row each, that break no rule."""
+    return with_reason(normalised(policies)).where(F.col("reason").isNull()).drop("reason")
+
+
+def priceable_policies(policies: DataFrame) -> DataFrame:
+    """As :func:`valid_policies`, but charges may be anything or missing."""
+    kept = normalised(policies)
+    for text, broken in rules():
+        if not text.startswith("charges"):
+            kept = kept.where(~broken)
+    return kept
 
 
 def insurance_load_clean(spark: SparkSession, base: str) -> DataFrame:
@@ -107,17 +120,21 @@ def charges_quantiles_by_smoker(spark: SparkSession, base: str) -> DataFrame:
 def children_one_hot(spark: SparkSession, base: str) -> DataFrame:
     """One-hot vector of the number of children, the number itself being the
     position; width is the largest value, which encodes as all zeros."""
-    clean = load_clean(spark, base).select("policy_id", "children")
+    clean = save_table(load_clean(spark, base).select("policy_id", "children"), spark, "policy_children")
     encoder = OneHotEncoder(inputCol="children", outputCol="_v", dropLast=True)
     encoded = encoder.fit(clean).transform(clean)
     return encoded.select("policy_id", "children", vector_to_array("_v").alias("one_hot"))
 
 
-def feature_pipeline() -> Pipeline:
+def feature_pipeline(unseen: str = "error") -> Pipeline:
     """Index smoker and sex by descending frequency, then assemble
-    [age, bmi, smoker_idx, sex_idx] unscaled."""
+    [age, bmi, smoker_idx, sex_idx] unscaled.  ``unseen`` says what happens to
+    values that the fitted rows did not have: error, skip or keep."""
     indexer = StringIndexer(
-        inputCols=["smoker", "sex"], outputCols=["smoker_idx", "sex_idx"], stringOrderType="frequencyDesc"
+        inputCols=["smoker", "sex"],
+        outputCols=["smoker_idx", "sex_idx"],
+        stringOrderType="frequencyDesc",
+        handleInvalid=unseen,
     )
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     return Pipeline(stages=[indexer, assembler])
@@ -131,14 +148,14 @@ def feature_vectors(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def insurance_feature_vectors(spark: SparkSession, base: str) -> DataFrame:
     """Regression label and [age, bmi, smoker_idx, sex_idx] per clean policy."""
-    fv = feature_vectors(load_clean(spark, base))
+    fv = feature_vectors(save_table(load_clean(spark, base), spark, "clean_policies"))
     return fv.select("policy_id", "label", vector_to_array("features").alias("features"))
 
 
 CLEAN_POLICIES_SQL = """
 clean AS (
-  SELECT DISTINCT policy_id, age, lower(trim(sex)) AS sex, bmi, children, lower(trim(smoker)) AS smoker,
-         lower(trim(region)) AS region, charges
+  SELECT DISTINCT policy_id, age, lower(trim(sex, ' \t\n\x0b\f\r')) AS sex, bmi, children, lower(trim(smoker, ' \t\n\x0b\f\r')) AS smoker,
+         lower(trim(region, ' \t\n\x0b\f\r')) AS region, charges
   FROM insurance_policies),
 valid AS (
   SELECT * FROM clean

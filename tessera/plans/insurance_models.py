@@ -25,7 +25,14 @@ from tessera.models.estimators import (
 )
 from tessera.operators.metrics import regression_metrics
 from tessera.operators.sampling import split_label
-from tessera.plans.insurance import FEATURES, feature_vectors, load_clean
+from tessera.plans.insurance import (
+    FEATURES,
+    feature_pipeline,
+    feature_vectors,
+    load_clean,
+    priceable_policies,
+    valid_policies,
+)
 from tessera.sources.tables import table_version
 from tessera.workspace import save_table
 
@@ -54,13 +61,18 @@ def prepare(spark: SparkSession, base: str) -> PolicyFeatures:
     """Encoded clean policies with their split, written once per run and input folder."""
     key = (spark.sparkContext.applicationId, base, table_version(spark, base, "insurance_policies"))
     if key not in _PREPARED:
-        fv = feature_vectors(load_clean(spark, base), keep=("smoker", "region")).withColumn(
-            "split", split_label("policy_id", [TRAIN_SHARE, 1 - TRAIN_SHARE], ["train", "test"], SPLIT_SEED)
-        )
-        _PREPARED[key] = PolicyFeatures(save_table(fv, spark, "insurance_features"))
+        _PREPARED[key] = encode_policies(save_table(load_clean(spark, base), spark, "clean_policies"))
     return _PREPARED[key]
 
 
+def encode_policies(clean: DataFrame) -> PolicyFeatures:
+    """Encode and split stored clean policies, and store the result for the fits."""
+    fv = feature_vectors(clean, keep=("smoker", "region")).withColumn(
+        "split", split_label("policy_id", [TRAIN_SHARE, 1 - TRAIN_SHARE], ["train", "test"], SPLIT_SEED)
+    )
+    return PolicyFeatures(save_table(fv, clean.sparkSession, "insurance_features"))
+
+
 ESTIMATORS = {
     "linear": linear_regression,
     "decision_tree": decision_tree_regressor,
@@ -142,7 +154,12 @@ def insurance_residuals_by_group(spark: SparkSession, base: str) -> DataFrame:
 
 def insurance_regression_comparison(spark: SparkSession, base: str) -> DataFrame:
     """Test RMSE and R-squared of the four regressors on one split, written as a table."""
-    data = prepare(spark, base)
+    return compare_regressors(prepare(spark, base))
+
+
+def compare_regressors(data: PolicyFeatures) -> DataFrame:
+    """(model, rmse, r2) of the four regressors on the test policies."""
+    spark = data.table.sparkSession
     missing = {n: (lambda n=n: ESTIMATORS[n]().fit(data.train)) for n in ESTIMATORS if n not in data.models}
     if missing:
         data.models.update(fit_parallel(missing))
@@ -156,3 +173,21 @@ def insurance_regression_comparison(spark: SparkSession, base: str) -> DataFrame
     for p in parts[1:]:
         out = out.unionByName(p)
     return save_table(out, spark, "insurance_regression_comparison")
+
+
+def price_policies(policies: DataFrame) -> DataFrame:
+    """Estimate the charge of every policy, also where none is recorded.
+
+    ``policies`` has the columns of the policy table, from any source.  The
+    regressor with the lowest test error on its clean rows is fitted again on all
+    of them.  Policies with an invalid feature have no row.
+    """
+    policies = policies.withColumn("policy_id", F.col("policy_id").cast("long"))
+    policies = policies.withColumn("charges", F.col("charges").cast("double"))
+    clean = save_table(valid_policies(policies), policies.sparkSession, "clean_policies")
+    scores = compare_regressors(encode_policies(clean)).collect()
+    best = min(scores, key=lambda r: float("inf") if r["rmse"] is None else r["rmse"])["model"]
+    encoder = feature_pipeline(unseen="keep").fit(clean)
+    model = ESTIMATORS[best]().fit(encoder.transform(clean).select(F.col("charges").alias("label"), "features"))
+    priced = encoder.transform(priceable_policies(policies))
+    return model.transform(priced).select("policy_id", "charges", "prediction")

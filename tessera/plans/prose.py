@@ -10,12 +10,12 @@ partition, and heavy-tailed frequencies cause no skew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import char_count, space_tokens, token_count
 from tessera.operators.aggregates import top_k
-from tessera.sources.tables import read_line_column, read_table
+from tessera.sources.tables import read_line_column, read_table, read_text_lines
 from tessera.workspace import save_table
 
 
@@ -109,8 +109,9 @@ def distinct_words_estimate(spark: SparkSession, base: str, lg_k: int = 14) -> D
     whole-table estimate is the union of the per-source sketches, so tokens
     are scanned and shuffled once.
     """
-    toks = tokens(read_table(spark, base, "prose_lines").select("source", "line"), drop_empty=True, keep=("source",))
-    per_source = toks.groupBy("source").agg(F.hll_sketch_agg("word", lg_k).alias("_s"))
+    toks = tokens(read_table(spark, base, "prose_lines").select("source", "line"), keep=("source",))
+    # The sketch passes over nulls, so a source with blank lines only keeps its row.
+    per_source = toks.groupBy("source").agg(F.hll_sketch_agg(F.nullif("word", F.lit("")), lg_k).alias("_s"))
     overall = per_source.agg(F.hll_union_agg("_s").alias("_s")).select(F.lit(None).cast("string").alias("source"), "_s")
     return per_source.unionByName(overall).select(
         "source", F.hll_sketch_estimate("_s").cast("double").alias("distinct_words")
@@ -135,3 +136,43 @@ WITH c AS (SELECT word, count(*)::BIGINT AS n
            WHERE word <> '' GROUP BY word)
 SELECT word, n AS est_n FROM c WHERE n >= 0.005 * (SELECT sum(n) FROM c)
 """
+
+
+def count_words_in_folders(spark: SparkSession, path: str) -> DataFrame:
+    """(word, n, sources) over the text files in the folders ``folder=<name>`` under ``path``.
+
+    Blank lines count as the empty word; ``sources`` is the number of folders
+    that hold the word.
+    """
+    lines = read_text_lines(spark, path, "folder")
+    per_folder = tokens(lines, "value", keep=("folder",)).groupBy("word", "folder").agg(F.count("*").alias("n"))
+    return per_folder.groupBy("word").agg(F.sum("n").alias("n"), F.count("*").alias("sources"))
+
+
+def distinctive_words_by_source(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each source apart: frequent there, held by few others.
+
+    A word scores its count in the source times the log of the share of sources
+    that hold it, inverted.  Ties go to the smaller word.
+    """
+    lines = read_table(spark, base, "prose_lines").select("source", "line")
+    words = tokens(lines, drop_empty=True, keep=("source",))
+    counts = save_table(words.groupBy("source", "word").agg(F.count("*").alias("n")), spark, "words_by_source")
+    sources = lines.select("source").distinct().count()
+    holders = counts.groupBy("word").agg(F.count("*").alias("holders"))
+    score = F.round(F.col("n") * F.ln(F.lit(float(sources)) / F.col("holders")), 6)
+    # Each task keeps its own best k of a source before the rows are shuffled.
+    order = Window.partitionBy("source").orderBy(F.col("score").desc(), F.col("word"))
+    ranked = counts.join(holders, "word").withColumn("score", score).withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select("source", "rank", "word", "n", "score")
+
+
+DISTINCTIVE_WORDS_BY_SOURCE_SQL = """
+WITH c AS (SELECT source, word, count(*)::BIGINT AS n
+           FROM (SELECT source, unnest(string_split(line, ' ')) AS word FROM prose_lines)
+           WHERE word <> '' GROUP BY source, word),
+     s AS (SELECT *, round(n * ln((SELECT count(*) FROM (SELECT DISTINCT source FROM prose_lines))::DOUBLE
+                                  / count(*) OVER (PARTITION BY word)), 6) AS score FROM c)
+SELECT source, row_number() OVER (PARTITION BY source ORDER BY score DESC, word)::INTEGER AS rank, word, n, score
+FROM s QUALIFY rank <= 10
+"""

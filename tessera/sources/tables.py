@@ -45,9 +45,13 @@ def read_line_column(spark: SparkSession, base: str, name: str, column: str = "l
     return spark.read.schema(f"`{column}` string").parquet(table_path(base, name))
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of a text file or folder (``value`` string), blank lines kept."""
-    return spark.read.schema("value string").text(path)
+def read_text_lines(spark: SparkSession, path: str, *folders: str) -> DataFrame:
+    """One row per line of a text file or folder (``value`` string), blank lines kept.
+
+    ``folders`` names the keys of sub-folders ``key=value``, which become string columns.
+    """
+    schema = ", ".join(f"`{c}` string" for c in ("value", *folders))
+    return spark.read.schema(schema).text(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
