@@ -16,6 +16,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.feature import Bucketizer
@@ -214,6 +215,22 @@ def save_bundle(spark: SparkSession, model: GBTClassificationModel, encoded: Ban
     return path
 
 
+def _saved_models(spark: SparkSession) -> str:
+    """The table that lists saved bundles, shared by all sessions."""
+    return durable_path(spark, "models", "deposit_tuned_gbt_saved")
+
+
+def latest_bundle(spark: SparkSession, trained_on: str) -> str | None:
+    """Path of the newest bundle trained on this version of the calls, by any session."""
+    try:
+        saved = spark.read.parquet(_saved_models(spark))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return saved.where(F.col("trained_on") == trained_on).agg(F.max_by("path", "saved_at")).first()[0]
+
+
 def holdout(spark: SparkSession, base: str) -> Tuning:
     """The tuned model with its test AUC, saved once as a scoring bundle."""
     data = prepare(spark, base)
@@ -222,6 +239,9 @@ def holdout(spark: SparkSession, base: str) -> Tuning:
         test = tuning.model.transform(data.test).select("label", raw_score().alias("score"))
         tuning.test_auc = area_under_roc(test, "score", "label")
         tuning.bundle = save_bundle(spark, tuning.model, data.encoded)
+        entry = [(table_version(spark, base, "bank_contacts"), tuning.bundle)]
+        saved = spark.createDataFrame(entry, "trained_on string, path string")
+        saved.withColumn("saved_at", F.current_timestamp()).write.mode("append").parquet(_saved_models(spark))
     return tuning
 
 
@@ -294,8 +314,10 @@ class ScoringBundle:
 
 def deposit_batch_scoring(spark: SparkSession, base: str) -> DataFrame:
     """Score every current call, answered or not, with the saved tuned model;
-    the scores are written as a table."""
-    bundle = ScoringBundle.load(spark, holdout(spark, base).bundle)
+    the scores are written as a table.  Only if no session has saved a model of
+    these calls is one trained."""
+    saved = latest_bundle(spark, table_version(spark, base, "bank_contacts"))
+    bundle = ScoringBundle.load(spark, saved or holdout(spark, base).bundle)
     calls = normalise(latest(raw_calls(spark, base)))
     return save_table(bundle.score(calls), spark, "deposit_scores")
 
