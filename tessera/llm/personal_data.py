@@ -1,12 +1,13 @@
 """Personal data in texts: checked formats, and candidates a boosted model accepts.
 
 Generators with high recall propose spans that may overlap: addresses written
-in words, and groups of digits of any layout.  Candidates that contain a span
-with a checked format (see ``find_checked``) serve as positive examples, the
-others as negative ones.  Gradient-boosted trees learn from the candidate's
-format and the words before it, without the checks themselves, and so also
-judge what the checks do not cover.  The score from which a candidate is
-reported is calibrated on examples held back from training.
+in words, and groups of digits of any layout.  Gradient-boosted trees judge a
+candidate by its format and the words before it.  Positive examples are the
+candidates that touch a span with a checked format (see ``find_checked``) and
+labelled texts in free formats; negative ones are labelled texts and candidates
+in formats known to be harmless.  Other candidates may be either, and nothing is
+learned from them.  The score from which a candidate is reported is calibrated on
+examples held back from training.
 
 The fitted trees are applied as column expressions, within the row of the text.
 """
@@ -15,9 +16,10 @@ from __future__ import annotations
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.labelled_spans import HARMLESS, PERSONAL
 from tessera.llm.spans import SPANS, in_order, let, matches
 from tessera.workspace import save_table
 
@@ -33,11 +35,16 @@ _WRITTEN_ADDRESS = (
 _DIGIT_GROUPS = r"(?<![0-9A-Za-z.+(-])[+(]{0,2}[0-9](?:[\x20().,/-]{0,2}[0-9]){8,}+"
 _CONTEXT = 24
 _CONTEXT_WORDS = [
-    r"(?i)\b(phone|tel|mobile|cell|call|fax)\b",
+    r"(?i)\b(phone|t[ée]l([ée](f|ph)\p{L}*)?|mobile|cell|call|fax)\b",
     r"(?i)\b(card|visa|credit|account|iban)\b",
     r"(?i)\b(mail|contact|write|reach)\b",
-    r"(?i)\b(order|invoice|item|isbn|version|page|ref)\b",
+    r"(?i)\b(order|invoice|item|isbn|issn|version|release|ticket|token|page|ref)\b",
 ]
+# Formats that are no personal data: dates, versions, and numbers named as those of a thing.
+_DATE = r"^(?:(?:19|20)[0-9]{2}([-/.])[0-9]{2}\1[0-9]{2}|[0-9]{2}([-/.])[0-9]{2}\2(?:19|20)[0-9]{2})$"
+_VERSION = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4,}$"
+_NUMBERED = r"(?i)\b(order|invoice|item|isbn|issn|version|release|ticket|page|ref)\b[^\p{L}]*$"
+_FILLS = 60
 
 
 def passes_luhn(value: Column) -> Column:
@@ -71,11 +78,27 @@ def candidates(text: Column) -> Column:
     return F.concat(matches(text, _WRITTEN_ADDRESS, "likely"), matches(text, _DIGIT_GROUPS, "likely"))
 
 
+def _before(text: Column, span: Column) -> Column:
+    """The words just before a candidate, back to the number before it at most."""
+    begin = F.greatest(span["start"] - _CONTEXT, F.lit(0))
+    return F.regexp_extract(F.substring(text, begin + 1, span["start"] - begin), "[^0-9]*$", 0)
+
+
+def _fails_as_card(value: Column) -> Column:
+    """Whether ``value`` is as long as a card number but has no valid check digit."""
+    return F.when(_digits(value).between(13, 19), ~passes_luhn(value)).otherwise(F.lit(False))
+
+
+def _harmless(text: Column, span: Column) -> Column:
+    """Whether a candidate that no checked span touches has a format known to be harmless."""
+    value = span["value"]
+    known = F.regexp_like(value, F.lit(_DATE)) | F.regexp_like(value, F.lit(_VERSION)) | _fails_as_card(value)
+    return known | F.regexp_like(_before(text, span), F.lit(_NUMBERED))
+
+
 def features(text: Column, span: Column) -> Column:
     """Format of a candidate and the words just before it, as array<double>."""
-    value = span["value"]
-    begin = F.greatest(span["start"] - _CONTEXT, F.lit(0))
-    before = F.substring(text, begin + 1, span["start"] - begin)
+    value, before = span["value"], _before(text, span)
     numbers = [
         F.length(value),
         _digits(value),
@@ -87,6 +110,14 @@ def features(text: Column, span: Column) -> Column:
         F.length(F.regexp_extract(value, "([0-9]*)[^0-9]*$", 1)),
         F.regexp_like(value, F.lit("@|at[\\])]")),
         F.regexp_like(value, F.lit("[()]")),
+        F.length(F.regexp_replace(value, "[^,]", "")),
+        F.length(F.regexp_replace(value, "[^/]", "")),
+        F.regexp_like(value, F.lit("^[+(]*0")),
+        F.regexp_like(value, F.lit("^(19|20)[0-9]{2}(?![0-9])|(?<![0-9])(19|20)[0-9]{2}$|^20[0-9]{6}$")),
+        F.regexp_like(value, F.lit("[0-9]$")),
+        F.regexp_like(value, F.lit(r"[^\x20][.]\x20")),
+        F.regexp_like(F.substring(text, span["end"] + 1, F.lit(1)), F.lit("[A-Za-z]")),
+        _fails_as_card(value),
         *(F.regexp_like(before, F.lit(w)) for w in _CONTEXT_WORDS),
     ]
     return F.array(*[n.cast("double") for n in numbers])
@@ -121,43 +152,61 @@ def _score(tree: tuple | float, values: Column) -> Column:
     return F.when(F.get(values, feature) <= threshold, _score(left, values)).otherwise(_score(right, values))
 
 
+def _labelled(spark: SparkSession) -> DataFrame:
+    """The labelled texts, each filled in ``_FILLS`` ways (columns t and label)."""
+    texts = F.array(*[F.struct(F.lit(t).alias("t"), F.lit(label).alias("label")) for label, of in ((1.0, PERSONAL), (0.0, HARMLESS)) for t in of])
+
+    def fill(c: Column, i: Column) -> Column:
+        drawn = lambda n: F.pmod(F.xxhash64("id", "t", i), F.lit(n)).cast("int")
+        word = F.substring(F.lit("marisolandrewinter"), drawn(11) + 1, drawn(7) + 2)
+        return F.when(c == "#", drawn(10).cast("string")).when(c == "*", word).otherwise(c)
+
+    filled = F.array_join(F.transform(F.split("t", "(?<=.)(?=.)"), fill), "")
+    return spark.range(0, _FILLS, 1, 1).select("id", F.inline(texts)).select(filled.alias("t"), "label")
+
+
 def train(
     docs: DataFrame, text: str = "text", sample_documents: int = 20_000, precision: float = 0.98, seed: int = 11
-) -> CandidateModel | None:
-    """Fit the candidate model on about ``sample_documents`` documents of ``docs``.
+) -> CandidateModel:
+    """Fit the candidate model on the labelled texts and about ``sample_documents`` documents of ``docs``.
 
-    A quarter of the examples calibrates the limit: the lowest margin from which
-    a share ``precision`` of the candidates is personal data.  Returns None, and
-    only checked formats are found, if the sample has too few examples of either
-    kind (20) or no limit is precise enough.
+    Personal and harmless examples weigh the same, and within each the labelled
+    texts as much as the documents.  A quarter of the examples calibrates the
+    limit: the lowest margin from which a share ``precision`` of the accepted
+    weight is personal data.
     """
     rows = docs.count()
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(text)), F.lit(1 << 20))
     sample = docs.where(F.col(text).isNotNull() & (draw < int((1 << 20) * min(1.0, sample_documents / max(rows, 1)))))
-    found = sample.select(F.col(text).alias("t"), find_checked(F.col(text)).alias("checked"))
-    spans = found.select("t", "checked", F.explode(candidates(F.col("t"))).alias("s"))
-    examples = spans.select(
+    sample = sample.select(F.col(text).alias("t"), F.lit(None).cast("double").alias("label"))
+    found = sample.unionByName(_labelled(docs.sparkSession)).withColumn("checked", find_checked(F.col("t")))
+    spans = found.select("t", "label", "checked", F.explode(candidates(F.col("t"))).alias("s"))
+    touched = _touches(F.col("checked"), F.col("s"))
+    learned = F.when(touched, F.lit(1.0)).when(_harmless(F.col("t"), F.col("s")), F.lit(0.0))
+    examples = spans.where(F.col("label").isNull() | ~touched).select(
         F.array_compact(features(F.col("t"), F.col("s"))).alias("x"),
-        _touches(F.col("checked"), F.col("s")).cast("double").alias("label"),
+        F.coalesce("label", learned).alias("label"),
+        F.col("label").isNotNull().alias("made"),
         (F.pmod(F.xxhash64("t", "s.start"), F.lit(4)) == 0).alias("held"),
     )
-    examples = save_table(examples, docs.sparkSession, "candidate-examples")
-    sizes = {r[0]: r[1] for r in examples.groupBy("label").count().collect()}
-    if min(sizes.get(0.0, 0), sizes.get(1.0, 0)) < 20:
-        return None
-    vectors = examples.select(array_to_vector("x").alias("features"), "label", "held", "x")
-    trees = GBTClassifier(maxIter=8, maxDepth=3, seed=seed, cacheNodeIds=False).fit(vectors.where("not held"))
+    examples = save_table(examples.where("label is not null"), docs.sparkSession, "candidate-examples")
+    sizes = {(r[0], r[1]): r[2] for r in examples.groupBy("label", "made").count().collect()}
+    weight = F.lit(0.0)
+    for (label, made), n in sizes.items():
+        share = 1000.0 / n / sum((label, m) in sizes for m in (True, False))
+        weight = F.when((F.col("label") == label) & (F.col("made") == made), F.lit(share)).otherwise(weight)
+    examples = examples.withColumn("weight", weight)
+    vectors = examples.where("not held").select(array_to_vector("x").alias("features"), "label", "weight")
+    trees = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=seed, weightCol="weight", cacheNodeIds=False).fit(vectors)
     model = CandidateModel(trees, 0.0)
     margin = F.round(model.margin(F.col("x")), 2)
-    counted = examples.where("held").groupBy(margin.alias("margin")).agg(F.sum("label"), F.count("*")).collect()
-    limit, right, total = None, 0.0, 0
-    for r in sorted(counted, reverse=True):
+    weighed = examples.where("held").groupBy(margin.alias("margin"))
+    counted = sorted(weighed.agg(F.sum(F.col("label") * F.col("weight")), F.sum("weight")).collect(), reverse=True)
+    model.limit, right, total = counted[0][0], 0.0, 0.0
+    for r in counted:
         right, total = right + r[1], total + r[2]
         if right >= precision * total:
-            limit = r[0]
-    if limit is None:
-        return None
-    model.limit = limit
+            model.limit = r[0]
     return model
 
 

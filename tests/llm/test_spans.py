@@ -91,4 +91,12 @@ def test_candidate_model_learns_from_checked_formats(spark, documents):
     text = F.lit("please call (012) 555-7713-99 or see order 123456789")
     got = spark.range(1).select(personal_data.find_personal_data(text, model).alias("f")).first().f
     assert "123456789" not in [s.value for s in got]
-    assert personal_data.train(documents(rows[:5])) is None and personal_data.train(documents([])) is None
+
+
+def test_free_formats_are_found_however_many_a_corpus_holds(spark, documents):
+    rows = [(i, f"call +1 (0{i % 90 + 10}) 555-{i % 9000 + 1000} now", "en", "a") for i in range(200)]
+    rows += [(i, f"or try (0{i % 90 + 10}) 555-{i % 9000 + 1000} or jo{i} [at] host [dot] org", "en", "a") for i in range(200, 600)]
+    model = personal_data.train(documents(rows))
+    text = F.lit("or try (044) 555-1234 or ann [at] mail [dot] org, order 123456789, since 2024-01-05 10:30")
+    got = spark.range(1).select(personal_data.find_personal_data(text, model).alias("f")).first().f
+    assert [s.value for s in got] == ["(044) 555-1234", "ann [at] mail [dot] org"]
