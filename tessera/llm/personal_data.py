@@ -32,7 +32,8 @@ _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _WRITTEN_ADDRESS = (
     r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?(?:@|[\[(]at[\])]) ?[A-Za-z0-9-]++(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]++)++"
 )
-_DIGIT_GROUPS = r"(?<![0-9A-Za-z.+(-])[+(]{0,2}[0-9](?:[\x20().,/-]{0,2}[0-9]){8,}+"
+# A comma or full stop before a space ends a group of digits, so that the next number stays apart.
+_DIGIT_GROUPS = r"(?<![0-9A-Za-z.+(-])[+(]{0,2}[0-9](?:(?![.,]\x20)[\x20().,/-]{0,2}[0-9]){6,}+"
 _CONTEXT = 24
 _CONTEXT_WORDS = [
     r"(?i)\b(phone|t[ée]l([ée](f|ph)\p{L}*)?|mobile|cell|call|fax)\b",

@@ -100,3 +100,9 @@ def test_free_formats_are_found_however_many_a_corpus_holds(spark, documents):
     text = F.lit("or try (044) 555-1234 or ann [at] mail [dot] org, order 123456789, since 2024-01-05 10:30")
     got = spark.range(1).select(personal_data.find_personal_data(text, model).alias("f")).first().f
     assert [s.value for s in got] == ["(044) 555-1234", "ann [at] mail [dot] org"]
+
+
+def test_short_phone_numbers_are_candidates(spark):
+    text = F.lit("tel. 22 33 44 55, 3 rooms; 555-7713. 22 people; 12 34 56")
+    got = spark.range(1).select(personal_data.candidates(text).alias("c")).first().c
+    assert [s.value for s in got] == ["22 33 44 55", "555-7713"]
