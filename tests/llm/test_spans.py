@@ -106,3 +106,10 @@ def test_short_phone_numbers_are_candidates(spark):
     text = F.lit("tel. 22 33 44 55, 3 rooms; 555-7713. 22 people; 12 34 56")
     got = spark.range(1).select(personal_data.candidates(text).alias("c")).first().c
     assert [s.value for s in got] == ["22 33 44 55", "555-7713"]
+
+
+def test_model_is_fitted_for_a_corpus_of_any_size(spark, documents):
+    model = personal_data.train(documents([]))
+    text = F.lit("tel. 22 33 44 55, order 5557713, version 3.12.20231")
+    got = spark.range(1).select(personal_data.find_personal_data(text, model).alias("f")).first().f
+    assert [s.value for s in got] == ["22 33 44 55"]
