@@ -81,7 +81,7 @@ def fingerprint(text: str | None, k: int, window: int) -> tuple[np.ndarray, np.n
     return np.concatenate(hashes)[first], positions
 
 
-def with_fingerprints(df: DataFrame, columns: dict[str, str], k: int = 24, window: int = 128) -> DataFrame:
+def with_fingerprints(df: DataFrame, columns: dict[str, str], k: int = 12, window: int = 8) -> DataFrame:
     """``df`` with the fingerprints of text columns, as arrays of hash and position.
 
     ``columns`` maps each text column to the name of its new column.

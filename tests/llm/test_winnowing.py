@@ -34,3 +34,12 @@ def test_shared_passages_share_fingerprints(spark):
     got = winnowing.with_fingerprints(df, {"a": "fa", "b": "fb"}).select(winnowing.likeness("fa", "fb"), winnowing.as_text("fb"))
     likes = [r[0] for r in got.collect()]
     assert 0 < likes[0] < 1 and likes[1:] == [1.0, 0.0]
+
+
+def test_short_texts_share_fingerprints_of_short_passages(spark):
+    rng = random.Random(8)
+    noise = lambda n: "".join(rng.choices("abcdefghijklmnop ", k=n))
+    rows = [(noise(30) + passage, passage + noise(30)) for passage in (noise(12 + 8 - 1) for _ in range(50))]
+    df = spark.createDataFrame(rows, "a string, b string")
+    got = winnowing.with_fingerprints(df, {"a": "fa", "b": "fb"}).select(winnowing.likeness("fa", "fb"))
+    assert all(0 < r[0] < 1 for r in got.collect())
