@@ -26,11 +26,20 @@ HEX = r"(?<![0-9a-f])[0-9a-f]{32,}"
 WINDOW = 20
 _ALPHABET = "0123456789abcdefABCDEFghijklmnopqrstuvwxyzGHIJKLMNOPQRSTUVWXYZ+/_=-"
 _CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+# Words with numbers, alone or joined by signs, such as file names and paths.
+_NUMBERED_WORDS = (
+    r"(?:[A-Za-z]++[0-9]++|[0-9]++[A-Za-z]++|[A-Za-z]{4,}+[0-9]++[A-Za-z]{4,}+"
+    r"|[A-Za-z]*+[0-9]*+[A-Za-z]*+[0-9]*+(?:[+/_=-]++(?=[A-Za-z0-9])[A-Za-z]*+[0-9]*+[A-Za-z]*+[0-9]*+)++)[+/_=-]*+$"
+)
 # Character classes, each with the entropy in bits per character from which a
-# window counts as random: hexadecimal digits, and letters of both cases with digits.
+# window counts as random: hexadecimal digits, letters of both cases with digits,
+# and letters of one case with digits.  About 1 % of random windows lie below the
+# last two limits.
 CLASSES = [
     (r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.0),
     (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 3.8),
+    (rf"^(?!{_NUMBERED_WORDS})(?=.*[0-9])(?=.*[a-z])[^A-Z]+$", 3.38),
+    (rf"^(?!{_NUMBERED_WORDS})(?=.*[0-9])(?=.*[A-Z])[^a-z]+$", 3.32),
 ]
 # Harmless strings that look random: UUIDs, words or numbers joined by signs,
 # and keys that say they are examples.

@@ -113,3 +113,11 @@ def test_model_is_fitted_for_a_corpus_of_any_size(spark, documents):
     text = F.lit("tel. 22 33 44 55, order 5557713, version 3.12.20231")
     got = spark.range(1).select(personal_data.find_personal_data(text, model).alias("f")).first().f
     assert [s.value for s in got] == ["22 33 44 55"]
+
+
+def test_random_keys_of_one_case(spark):
+    # Made-up keys, then harmless strings of the same characters.
+    keys = ["k3v9x0q7mz2p8w4t1r6y", "u8d1-zq47hx0m2vk9s3w5t6y", "K3V7XQ2MZP6W4TR5YHJ2", "MZXW6YTBOI4DQ2LPNRSXG5A="]
+    words = ["release2024notes-for-version12", "static/img/logo2x/banner-768x90", "international2024conference", "ORDER2024-INVOICE0012-PART7", "ab12" * 6, "AB12" * 6]
+    df = spark.createDataFrame([(" ".join(keys + words),)], "text string").select(secrets.find_secrets(F.col("text")).alias("f"))
+    assert [s.value for s in df.first().f] == keys
