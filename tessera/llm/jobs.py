@@ -11,7 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import language, main_text, mixing, packing, personal_data, secrets, sharding, simhash, spans, vector_search
+from tessera.llm import (
+    language,
+    main_text,
+    mixing,
+    packing,
+    personal_data,
+    secrets,
+    sharding,
+    simhash,
+    spans,
+    token_counts,
+    vector_search,
+    whitening,
+)
 from tessera.llm.numbering import with_position
 from tessera.workspace import save_table
 
@@ -152,3 +165,24 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """Main text of every web page."""
     pages = main_text.extract_main_text(_table(spark, base, "pages").select("page_id", "url", "html"), "html", "text")
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_token_counts(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 4096 tokens.
+
+    ``tokenizer`` defaults to piece_bpe_32k.model in the folder TOKENIZER_DIR names.
+    """
+    docs = _table(spark, base, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counted = token_counts.with_token_count(docs, path)
+    size = F.octet_length("text").cast("long").alias("n_bytes")
+    return counted.select("doc_id", size, "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
+
+
+def whitened_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding along the 32 strongest components, scaled to unit variance.
+
+    Entries count as floor(64 * entry).  The exact deviation is null if it exceeds a bigint.
+    """
+    white = whitening.whiten(_table(spark, base, "embeddings"), scale=64, most=32)
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))
