@@ -6,8 +6,8 @@ from tessera.functions.delimited import (
     format_fields,
     is_blank,
     is_decimal,
-    is_whole,
     parse_double,
+    parse_whole,
     split_plain,
     split_quoted,
     strip_cr,
@@ -29,10 +29,10 @@ __all__ = [
     "format_fields",
     "is_blank",
     "is_decimal",
-    "is_whole",
     "keyed_uniform",
     "normalise_category",
     "parse_double",
+    "parse_whole",
     "space_tokens",
     "split_plain",
     "split_quoted",

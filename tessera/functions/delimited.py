@@ -20,7 +20,6 @@ QUOTED_COMMA = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 # A whole number: optional sign and digits.
-WHOLE_NUMBER = r"^[+-]?\d+$"
 
 # The text that stands for a missing value in the airport export.
 NULL_MARKER = "\\N"
@@ -76,9 +75,14 @@ def is_decimal(text: Column | str) -> Column:
     return F.coalesce(_col(text).rlike(DECIMAL_NUMBER), F.lit(False))
 
 
-def is_whole(text: Column | str) -> Column:
-    """True when the text is a whole number (no surrounding spaces)."""
-    return F.coalesce(_col(text).rlike(WHOLE_NUMBER), F.lit(False))
+def parse_whole(text: Column | str, kind: str) -> Column:
+    """Text of a number of whole value (``12``, ``12.0``) to the integer type
+    ``kind``; null for any other text or a number that does not fit."""
+    t = _col(text)
+    exact = t.try_cast("decimal(38,10)")
+    # The float tells fractions apart that are too small for the decimal's ten places.
+    whole = is_decimal(t) & (exact == F.floor(exact)) & (t.try_cast("double") % 1 == 0)
+    return F.when(whole, exact.try_cast(kind))
 
 
 def parse_double(text: Column | str, strict: bool = False) -> Column:

@@ -48,7 +48,7 @@ from tessera.plans.bank import (
     raw_calls,
 )
 from tessera.sources.tables import table_version
-from tessera.workspace import durable_path, save_table
+from tessera.workspace import durable_path, new_path, publish, save_table
 
 FOLDS = 5
 FOLD_SEED = 7
@@ -177,7 +177,8 @@ def fit_all(spark: SparkSession, data: DepositData) -> None:
 
 def tune(spark: SparkSession, data: DepositData) -> Tuning:
     """Five-fold cross-validated AUC of the boosted-tree grid on the training
-    calls, and the best setting refitted on all of them."""
+    calls, and the best setting refitted on all of them.  The best setting is also
+    published as the table ``deposit_best_setting``."""
     if data.tuning is not None:
         return data.tuning
     folds = data.train.withColumn("fold", fold_column("contact_id", FOLDS, FOLD_SEED))
@@ -191,6 +192,9 @@ def tune(spark: SparkSession, data: DepositData) -> Tuning:
     best_index = max(range(len(rows)), key=lambda k: (rows[k][3], -k))
     d, b, i, _ = rows[best_index]
     model = gbt_classifier(rounds=i, max_depth=d, max_bins=b).fit(data.train)
+    path = new_path(spark, "deposit_best_setting")
+    table.where((F.col("max_depth") == d) & (F.col("max_bins") == b) & (F.col("max_iter") == i)).write.parquet(path)
+    publish(spark, "deposit_best_setting", path)
     data.tuning = Tuning(table, (d, b, i), model)
     return data.tuning
 

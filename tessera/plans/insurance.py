@@ -20,7 +20,7 @@ from tessera.functions.text import normalise_category
 from tessera.operators.dedup import one_per_key
 from tessera.operators.profiling import describe_columns, grouped_quantiles
 from tessera.sources.tables import read_table
-from tessera.workspace import new_path, save_table
+from tessera.workspace import new_path, publish, published, save_table
 
 CATEGORIES = ("sex", "smoker", "region")
 FEATURES = ("age", "bmi", "smoker_idx", "sex_idx")
@@ -61,8 +61,7 @@ class CleanPolicies:
 def clean_policies(spark: SparkSession, policies: DataFrame) -> CleanPolicies:
     """Normalise, de-duplicate and validate in one pass; clean rows and the
     quarantine are written together (partitioned by validity) and read back.
-    The clean table is also published as the temporary view ``insurance_clean``,
-    replacing the previous one."""
+    The clean table replaces the one that :func:`stored_clean` finds, in any session."""
     path = new_path(spark, "insurance_load_clean")
     marked = with_reason(normalised(policies)).withColumn(
         "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined"))
@@ -71,10 +70,16 @@ def clean_policies(spark: SparkSession, policies: DataFrame) -> CleanPolicies:
     stored = spark.read.schema(marked.schema).parquet(path)
     clean = stored.where(F.col("status") == "clean").select(*policies.columns)
     quarantine = stored.where(F.col("status") == "quarantined").select(*policies.columns, "reason")
-    clean.createOrReplaceTempView("insurance_clean")
+    publish(spark, "insurance_clean", f"{path}/status=clean")
     return CleanPolicies(clean, quarantine, path)
 
 
+def stored_clean(spark: SparkSession) -> DataFrame | None:
+    """The clean policies last written by :func:`clean_policies`; None if there are none."""
+    path = published(spark, "insurance_clean")
+    return None if path is None else spark.read.parquet(path).drop("reason")
+
+
 def load_clean(spark: SparkSession, base: str) -> DataFrame:
     """Clean policies as a plan, without writing (for jobs that only read them)."""
     return valid_policies(read_table(spark, base, "insurance_policies"))

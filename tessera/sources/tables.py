@@ -55,8 +55,11 @@ def read_text_lines(spark: SparkSession, path: str, *folders: str) -> DataFrame:
 
 
 def read_csv_inferred(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """CSV with a header; column types inferred from a full scan unless ``schema`` is given."""
-    reader = spark.read.option("header", True).option("escape", '"')
+    """CSV with a header; column types inferred from a full scan unless ``schema`` is given.
+
+    Line breaks inside quoted values are kept, so each file is read by one task.
+    """
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).option("samplingRatio", 1.0).csv(path)

@@ -16,7 +16,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _RUNS: dict[str, str] = {}
 
@@ -65,3 +67,23 @@ def save_table(df: DataFrame, spark: SparkSession, name: str, fmt: str = "parque
     path = new_path(spark, name)
     df.write.format(fmt).save(path)
     return spark.read.format(fmt).load(path)
+
+
+def publish(spark: SparkSession, name: str, path: str) -> None:
+    """Make the table stored at ``path`` the current one called ``name``, for this and later sessions.
+
+    Earlier versions stay where they are; only the list of versions grows.
+    """
+    entry = spark.createDataFrame([(path,)], "path string").withColumn("published_at", F.current_timestamp())
+    entry.coalesce(1).write.mode("append").parquet(durable_path(spark, "published", name))
+
+
+def published(spark: SparkSession, name: str) -> str | None:
+    """Where the current table called ``name`` is stored; None if none was published."""
+    try:
+        versions = spark.read.parquet(durable_path(spark, "published", name))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return versions.agg(F.max_by("path", "published_at")).first()[0]

@@ -13,3 +13,16 @@ def test_save_table_reads_back_what_it_wrote(spark):
     df = spark.range(10).selectExpr("id", "id * 2 AS twice")
     back = workspace.save_table(df, spark, "roundtrip")
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_clean_policies_replace_the_previous_ones(spark, small, tmp_path, monkeypatch):
+    from tessera import workspace
+    from tessera.plans import insurance
+
+    monkeypatch.setattr(workspace, "checkpoint_root", lambda spark: str(tmp_path))
+    assert insurance.stored_clean(spark) is None
+    policies = spark.read.parquet(f"{small}/insurance_policies.parquet")
+    insurance.clean_policies(spark, policies.limit(10))
+    clean = insurance.clean_policies(spark, policies).clean
+    assert insurance.stored_clean(spark).exceptAll(clean).isEmpty()
+    assert insurance.stored_clean(spark).count() == clean.count() > 10
