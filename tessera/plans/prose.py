@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import char_count, space_tokens, token_count
 from tessera.operators.aggregates import top_k
+from tessera.operators.phrases import find_phrases
 from tessera.sources.tables import read_line_column, read_table, read_text_lines
 from tessera.workspace import save_table
 
@@ -176,3 +177,22 @@ WITH c AS (SELECT source, word, count(*)::BIGINT AS n
 SELECT source, row_number() OVER (PARTITION BY source ORDER BY score DESC, word)::INTEGER AS rank, word, n, score
 FROM s QUALIFY rank <= 10
 """
+
+
+def prose_phrase_search(spark: SparkSession, base: str, phrases: tuple[str, ...] = ("the the", "of the", "and to the")) -> DataFrame:
+    """Every place where ``phrases`` occur in the texts, also across line ends; a doubled word by default."""
+    return find_phrases(read_table(spark, base, "prose_lines"), list(phrases))
+
+
+PROSE_PHRASE_SEARCH_SQL = r"""
+WITH cut AS (
+  SELECT source, line_id, list_filter(list_transform(regexp_split_to_array(lower(line), '[ \t\r\n]+'),
+         lambda w: trim(w, ',.;:!?"')), lambda w: w <> '') AS ws FROM prose_lines),
+w AS (SELECT source, line_id, unnest(range(1, len(ws) + 1)) AS word_no, unnest(ws) AS word FROM cut),
+n AS (SELECT *, lead(word) OVER o AS second, lead(word, 2) OVER o AS third
+      FROM w WINDOW o AS (PARTITION BY source ORDER BY line_id, word_no)),
+found AS (SELECT *, 'the the' AS phrase FROM n WHERE word = 'the' AND second = 'the'
+          UNION ALL SELECT *, 'of the' FROM n WHERE word = 'of' AND second = 'the'
+          UNION ALL SELECT *, 'and to the' FROM n WHERE word = 'and' AND second = 'to' AND third = 'the')
+SELECT phrase, source, line_id, word_no::INTEGER AS word_no FROM found
+"""

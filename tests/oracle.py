@@ -16,6 +16,10 @@ TABLES = [
     "insurance_policies",
     "bank_contacts",
     "cars",
+    "events",
+    "orders",
+    "lineitem",
+    "part",
 ]
 
 
