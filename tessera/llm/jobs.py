@@ -117,10 +117,10 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
         "doc_id",
         (F.coalesce(F.octet_length(text), F.lit(0)) + 16).cast("long").alias("size"),
         F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"),
-        sharding.text_order(F.col("source")).alias("source_order"),
+        "source",
     )
     docs = save_table(docs, spark, "document-metadata")
-    dimensions = {"source": F.col("source_order"), "size": F.col("size"), "doc": F.col("doc_id")}
+    dimensions = {"source": F.col("source"), "size": F.col("size"), "doc": F.col("doc_id")}
     ties = [F.col("text_crc32"), F.col("doc_id"), F.col("size")]
     sharded = sharding.shard_by_curve(docs, dimensions, ties, shards=40)
     return sharded.select(

@@ -59,14 +59,15 @@ class LanguageModel:
     ``mass`` and ``backoff`` have a column per language and a last row for
     n-grams that are not in ``keys``.  ``typical`` and ``limit`` calibrate
     rejection: the usual bits per character and the largest excess over them that is accepted;
-    ``scrambled`` is what words with shuffled letters take."""
+    ``foreign`` is what words of the nearest other language, or words with
+    shuffled letters, take."""
 
     languages: list[str]
     keys: list[np.ndarray]
     mass: list[np.ndarray]
     backoff: list[np.ndarray]
     floor: np.ndarray
-    scrambled: np.ndarray
+    foreign: np.ndarray
     typical: np.ndarray
     limit: np.ndarray
 
@@ -130,17 +131,30 @@ def fit(words: pd.DataFrame) -> LanguageModel:
     floor = np.array([f[0][3][0] for f in fitted]) / (len(keys[0]) + 1)
     none, every = np.zeros(len(languages)), np.full(len(languages), np.inf)
     model = LanguageModel(languages, keys, mass, backoff, floor, none, none, every)
-    return replace(model, scrambled=np.array([_scrambled_bits(model, i, words) for i in range(len(languages))]))
+    usual, foreign = _word_levels(model, words)
+    return replace(model, foreign=foreign, typical=usual)
 
 
-def _scrambled_bits(model: LanguageModel, language: int, words: pd.DataFrame) -> float:
-    """Bits per character for the language's words after their letters trade places."""
-    own = words.loc[words["lang"] == model.languages[language], "word"].sort_values().head(5000)
-    letters = np.array(list("".join(own)))
-    np.random.default_rng(0).shuffle(letters)
-    ends = np.cumsum(own.str.len())
-    mixed = ["".join(part) for part in np.split(letters, ends[:-1])]
-    return model.word_bits(mixed)[:, language].sum() / (len(letters) + len(mixed))
+def _word_levels(model: LanguageModel, words: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Bits per character that each model takes for its own words, and for what it should reject.
+
+    The latter is the least of the other languages' words and of its own words
+    after their letters traded places.
+    """
+    chars, bits = np.zeros(len(model.languages)), np.zeros((len(model.languages),) * 2)
+    scrambled = np.zeros(len(model.languages))
+    for i, name in enumerate(model.languages):
+        own = words[words["lang"] == name].sort_values("word")
+        texts, n = own["word"].tolist(), own["n"].to_numpy(dtype=np.float64)
+        bits[i], chars[i] = n @ model.word_bits(texts), n @ (own["word"].str.len() + 1)
+        letters = np.array(list("".join(texts)))
+        np.random.default_rng(0).shuffle(letters)
+        mixed = ["".join(part) for part in np.split(letters, np.cumsum([len(t) for t in texts])[:-1])]
+        scrambled[i] = model.word_bits(mixed)[:, i].sum() / (len(letters) + len(mixed))
+    level = bits / chars[:, None]  # by language of the words, then of the model
+    usual = level.diagonal().copy()
+    np.fill_diagonal(level, np.inf)
+    return usual, np.minimum(level.min(axis=0), scrambled)
 
 
 class TextScorer:
@@ -282,15 +296,15 @@ def _excess(entropy: np.ndarray, typical: np.ndarray, size: np.ndarray) -> np.nd
 def calibrate(model: LanguageModel, held: pd.DataFrame, accept: float) -> LanguageModel:
     """Set the limits of rejection from texts whose language the model found.
 
-    A text is rejected when it lies nearer to scrambled words than to the usual
-    text of its language, and beyond a share ``accept`` of the texts in ``held``.
-    A language with fewer than 20 such texts rejects nothing.
+    A text is rejected when it lies nearer to another language, or to scrambled
+    words, than to the usual text of its own, and beyond a share ``accept`` of the
+    texts in ``held``.  Without such texts, the usual is that of the fitted words.
     """
     typical, limit = model.typical.copy(), model.limit.copy()
     for i, name in enumerate(model.languages):
         own = held[held["lang"] == name]
-        if len(own) >= 20:
+        if len(own):
             typical[i] = own["bits_per_char"].median()
-            excess = _excess(own["bits_per_char"], typical[i], own["size"])
-            limit[i] = max(excess.quantile(accept), (model.scrambled[i] - typical[i]) / 2)
+        excess = _excess(own["bits_per_char"], typical[i], own["size"])
+        limit[i] = max(excess.quantile(accept) if len(own) else 0.0, (model.foreign[i] - typical[i]) / 2)
     return replace(model, typical=typical, limit=limit)

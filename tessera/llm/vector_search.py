@@ -39,12 +39,18 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
 
 
 def block_top_k(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray, k: int
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    ids: np.ndarray,
+    candidates: np.ndarray,
+    k: int,
+    floor: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``k`` best candidates of a block for every query: query row, id, score.
 
     Vectors hold integers and scores are exact.  Rows with a query's own id are
-    no candidates for it; ties go to the smaller id.
+    no candidates for it; ties go to the smaller id.  Scores below a query's
+    ``floor`` need not be found.
     """
     q, c = queries.astype(np.float64), candidates.astype(np.float64)
     norms = np.sqrt((q * q).sum(axis=1) * (c * c).sum(axis=1).max(initial=0))
@@ -58,7 +64,8 @@ def block_top_k(
     # Exact scores of k promising candidates: no lower score can be among the k best.
     scores = np.einsum("qd,qkd->qk", queries, candidates[likely]).astype(np.float64)
     scores[np.take_along_axis(own, likely, axis=1)] = -np.inf
-    threshold = scores.min(axis=1) - 1e-9 * norms - 1e-6
+    lowest_wanted = scores.min(axis=1) if floor is None else np.maximum(scores.min(axis=1), floor)
+    threshold = lowest_wanted - 1e-9 * norms - 1e-6
     alive = ~own
     for of_q, of_c in stats:
         alive &= of_q @ of_c.T >= threshold[:, None]
@@ -97,6 +104,38 @@ def _matrix(vectors: list[np.ndarray], width: int) -> np.ndarray:
     return out
 
 
+class _Best:
+    """The best candidates so far for a block of queries; the worst of them bounds what comes next."""
+
+    def __init__(self, query_ids: list[int], queries: list[list[int]], k: int) -> None:
+        self.query_ids, self.queries, self.k = query_ids, queries, k
+        self.found = [np.zeros(0, np.int64)] * 3  # query row, id, score
+
+    def is_of(self, query_ids: list[int], queries: list[list[int]]) -> bool:
+        return query_ids == self.query_ids and queries == self.queries
+
+    def add(self, ids: list[int], candidates: list[list[int]]) -> None:
+        width = max(1, *map(len, self.queries + candidates))
+        row, _, score = self.found
+        floor = np.full(len(self.queries), -np.inf)
+        full = np.flatnonzero(np.bincount(row, minlength=len(floor)) == self.k)
+        floor[full] = score[np.searchsorted(row, full, side="right") - 1]
+        new = block_top_k(
+            np.array(self.query_ids), _matrix(self.queries, width), np.array(ids), _matrix(candidates, width), self.k, floor
+        )
+        row, found, score = (np.concatenate(x) for x in zip(self.found, new, strict=True))
+        order = np.lexsort((found, -score, row))
+        row = row[order]
+        keep = np.arange(len(row)) - np.searchsorted(row, row) < self.k
+        self.found = [row[keep], found[order][keep], score[order][keep]]
+
+    def rows(self) -> pa.RecordBatch:
+        row, found, score = self.found
+        of = np.array([zlib.crc32(repr(v).encode()) for v in self.queries], dtype=np.int64)
+        columns = [np.array(self.query_ids, dtype=np.int64)[row], of[row], found, score]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "of", "id", "score"])
+
+
 def search(
     vectors: DataFrame,
     is_query: Column,
@@ -125,18 +164,17 @@ def search(
     candidates = _blocks(rows.select("id", "v"), _CANDIDATE_ROWS, ("ids", "candidates"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A block of queries meets one block of candidates after the other.
+        best = None
         for batch in batches:
             for pair in batch.to_pylist():
-                width = max(map(len, pair["queries"] + pair["candidates"]))
-                q = _matrix(pair["queries"], width)
-                row, ids, score = block_top_k(
-                    np.array(pair["query_ids"]), q, np.array(pair["ids"]), _matrix(pair["candidates"], width), k
-                )
-                of = np.array([zlib.crc32(v.tobytes()) for v in q])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.array(pair["query_ids"])[row]), pa.array(of[row]), pa.array(ids), pa.array(score)],
-                    ["query_id", "of", "id", "score"],
-                )
+                if best is None or not best.is_of(pair["query_ids"], pair["queries"]):
+                    if best is not None:
+                        yield best.rows()
+                    best = _Best(pair["query_ids"], pair["queries"], k)
+                best.add(pair["ids"], pair["candidates"])
+        if best is not None:
+            yield best.rows()
 
     # Few packed blocks meet here, not rows: each pair of blocks is one comparison.
     found = queries.crossJoin(candidates).mapInArrow(compare, "query_id long, of long, id long, score long")

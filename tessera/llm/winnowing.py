@@ -9,7 +9,6 @@ positions say where the passage lies in each.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.llm.columns import with_computed
+
 _BASE = 0x9E3779B97F4A7C15
 _AT_ONCE = 1 << 20
 PRINTS = T.ArrayType(T.StructType([T.StructField("hash", T.LongType()), T.StructField("position", T.IntegerType())]))
@@ -84,32 +85,24 @@ def fingerprint(text: str | None, k: int, window: int) -> tuple[np.ndarray, np.n
 def with_fingerprints(df: DataFrame, columns: dict[str, str], k: int = 12, window: int = 8) -> DataFrame:
     """``df`` with the fingerprints of text columns, as arrays of hash and position.
 
-    ``columns`` maps each text column to the name of its new column.
+    ``columns`` maps each text column to the name of its new column; existing
+    columns of these names are replaced.  An empty table gives an empty result.
     """
     if window & (window - 1):
         raise ValueError("window must be a power of two")
-    schema = T.StructType([*df.schema.fields, *(T.StructField(n, PRINTS) for n in columns.values())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 512):
-                batch = whole.slice(at, 512)
-                added = []
-                for text in columns:
-                    texts = batch.column(batch.schema.get_field_index(text))
-                    found = [fingerprint(t.as_py(), k, window) for t in texts]
-                    ends = np.cumsum([0, *(len(h) for h, _ in found)])
-                    prints = pa.StructArray.from_arrays(
-                        [
-                            pa.array(np.concatenate([h for h, _ in found]), pa.int64()),
-                            pa.array(np.concatenate([p for _, p in found]), pa.int32()),
-                        ],
-                        ["hash", "position"],
-                    )
-                    added.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), prints))
-                yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, *columns.values()])
-
-    return df.mapInArrow(run, schema)
+
+    def compute(sources: list[pa.Array]) -> list[pa.Array]:
+        added = []
+        for texts in sources:
+            found = [fingerprint(t.as_py(), k, window) for t in texts]
+            ends = np.cumsum([0, *(len(h) for h, _ in found)])
+            hashes = pa.array(np.concatenate([h for h, _ in found]), pa.int64())
+            places = pa.array(np.concatenate([p for _, p in found]), pa.int32())
+            prints = pa.StructArray.from_arrays([hashes, places], ["hash", "position"])
+            added.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), prints))
+        return added
+
+    return with_computed(df, list(columns), dict.fromkeys(columns.values(), PRINTS), lambda: compute, rows=512)
 
 
 def likeness(a: str, b: str) -> Column:

@@ -31,3 +31,21 @@ def test_search_with_unusable_vectors(spark):
     one = 256
     assert got == [(0, 1, 7, 3 * one * one), (0, 2, 1, 3 * one * one // 2), (0, 3, 6, 3 * one * one // 2)]
     assert search(df.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_empty_vectors_score_nothing(spark):
+    df = spark.createDataFrame([(0, []), (1, []), (2, None)], "vec_id long, embedding array<float>")
+    assert [tuple(r) for r in search(df, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 0)]
+
+
+def test_many_blocks_equal_comparing_all(spark, monkeypatch):
+    monkeypatch.setattr("tessera.llm.vector_search._QUERY_ROWS", 7)
+    monkeypatch.setattr("tessera.llm.vector_search._CANDIDATE_ROWS", 11)
+    vectors = np.random.default_rng(6).integers(-4, 5, size=(400, 5)) / 256
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    scores = np.rint(vectors * 256).astype(int) @ np.rint(vectors * 256).astype(int).T
+    want = set()
+    for q in range(0, 400, 10):
+        order = [i for i in np.lexsort((np.arange(400), -scores[q])) if i != q][:5]
+        want |= {(q, rank, int(i), int(scores[q, i])) for rank, i in enumerate(order, 1)}
+    assert {tuple(r) for r in search(df.repartition(5), F.col("vec_id") % 10 == 0).collect()} == want
