@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import jobs, language, mixing, packing, secrets, simhash
+from tessera.llm.columns import unused
 from tessera.workspace import save_table
 
 
@@ -31,7 +32,9 @@ def keep_recognised(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
     if docs.where("lang is not null and text is not null").isEmpty():
         return docs
     model = language.train(docs, F.struct("doc_id", F.xxhash64("text")))
-    return language.identify(docs, model).where("accepted").select(docs.columns)
+    numbered, name = _numbered(docs)
+    kept = language.identify(numbered, model, name["text"]).where("accepted")
+    return kept.select(numbered.columns).toDF(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -41,8 +44,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """All documents, with secrets in their texts replaced and their length updated."""
-    found = docs.withColumn("_found", secrets.find_secrets(F.col("text")))
-    masked = found.withColumn("text", secrets.redact(F.col("text"), F.col("_found")))
+    spans = unused(docs.columns, "spans")
+    found = docs.withColumn(spans, secrets.find_secrets(F.col("text")))
+    masked = found.withColumn("text", secrets.redact(F.col("text"), F.col(spans)))
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
@@ -50,9 +54,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents as often as the weighted mix of their sources takes them."""
     key = F.struct("doc_id", F.xxhash64("text"))
     plan = mixing.plan_mix(docs, jobs.source_weights(docs), "source", jobs.word_count(F.col("text")), key)
-    mixed = docs.join(plan.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-    copies = F.explode(F.array_repeat(F.lit(0), mixing.repetitions(key)))
-    return mixed.select(*docs.columns, copies.alias("_copy")).select(docs.columns)
+    numbered, name = _numbered(docs)
+    key = F.struct(name["doc_id"], F.xxhash64(name["text"]))
+    mixed = numbered.join(plan, F.col(name["source"]).eqNullSafe(plan["source"]))
+    copies = F.explode(F.array_repeat(F.lit(0), mixing.repetitions(key))).alias("copy")
+    return mixed.select(*numbered.columns, copies).select(numbered.columns).toDF(*docs.columns)
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with columns 0, 1, ..., which clash with no others, and their numbers by name."""
+    names = [str(i) for i in range(len(docs.columns))]
+    return docs.toDF(*names), dict(zip(docs.columns, names, strict=True))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

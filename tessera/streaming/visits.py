@@ -21,8 +21,14 @@ from tessera.streaming.jobs import read_stream, run
 from tessera.streaming.keyed_table import KeyedTable
 from tessera.workspace import save_table
 
-VISITS = T.StructType.fromDDL(
-    "user_id long, visit_start timestamp_ntz, visit_end timestamp_ntz, events long, batch_id long"
+VISITS = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("visit_start", T.TimestampNTZType()),
+        T.StructField("visit_end", T.TimestampNTZType()),
+        T.StructField("events", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
 )
 _OPEN = "user_id long, event_id long, at long"
 
