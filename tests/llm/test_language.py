@@ -62,7 +62,8 @@ def plain_kneser_ney(words, order=4):
             return p(context, char, size - 1)
         own = max(after.get(context + char, 0) - discounts[size], 0) / total
         rest = discounts[size] * len(after) / total
-        lower = p(context, char, size - 1) if size else 1 / (len(counts[0]) + 1)
+        # What is left is shared evenly; the start mark and unseen characters get a part each.
+        lower = p(context, char, size - 1) if size else 1 / (len(counts[0]) + 2)
         return own + rest * lower
 
     return p
@@ -77,4 +78,4 @@ def test_model_equals_the_definition():
         bits = -sum(np.log2(p(text[i - 3 : i], text[i])) for i in range(3, len(text)))
         assert np.isclose(model.word_bits([word])[0, 0], bits)
     for context in ["\1\1\1", "\1ab", "bab", "zzz"]:
-        assert np.isclose(sum(p(context, c) for c in "abc\2") + p(context, "z"), 1)
+        assert np.isclose(sum(p(context, c) for c in "abc\2") + 2 * p(context, "z"), 1)
