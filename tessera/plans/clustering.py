@@ -19,7 +19,7 @@ from tessera.functions.vectors import unpack_vector
 from tessera.models.estimators import bisecting_kmeans, fit_parallel, kmeans
 from tessera.operators.metrics import silhouette, within_cluster_sse
 from tessera.operators.sampling import keyed_sample
-from tessera.plans.cars import SAMPLE_FRACTION, SAMPLE_SEED, load_clean
+from tessera.plans.cars import SAMPLE_FRACTION, SAMPLE_SEED, load_clean, normalised
 from tessera.sources.tables import table_version
 from tessera.workspace import save_table
 
@@ -176,3 +176,36 @@ def nearest_distance(centers: list) -> Column:
     """Squared Euclidean distance of a car to the nearest of ``centers``."""
     apart = lambda c: sum((F.pow(F.col(f).cast("double") - float(x), 2) for f, x in zip(FEATURES, c)), F.lit(0.0))
     return F.array_min(F.array(*[apart(c) for c in centers]))
+
+
+def group_cars(cars: DataFrame) -> DataFrame:
+    """Any table of cars, grouped by horsepower and weight into as many groups as separate them best.
+
+    Of the groupings into 2 to 10, the one with the highest mean silhouette is
+    kept, on a tie the one with fewer groups.  Returns car_id, k, cluster and the
+    center of the car's cluster.
+    """
+    spark = cars.sparkSession
+    clean = normalised(cars).where(F.col("horsepower").isNotNull()).select("car_id", *FEATURES)
+    points = save_table(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(clean), spark, "car_points")
+    if points.isEmpty():
+        return spark.createDataFrame([], "car_id long, k int, cluster int, center_horsepower double, center_weight double")
+
+    def grouping(k: int) -> tuple[float, list]:
+        # Run to the end: centers are then the means of their members.
+        model = kmeans(k, SEED, max_iter=200, tol=0.0).fit(points)
+        return silhouette(model.transform(points), "cluster", FEATURES).first()[0], model.clusterCenters()
+
+    found = fit_parallel({k: (lambda k=k: grouping(k)) for k in COST_KS})
+    best = max(COST_KS, key=lambda k: (round(found[k][0], 12), -k))
+    # At most ten centers.
+    centers = F.array(*[F.struct(F.lit(float(h)).alias("h"), F.lit(float(w)).alias("w")) for h, w in found[best][1]])
+    apart = lambda c: F.pow(F.col("horsepower") - c["h"], 2) + F.pow(F.col("weight") - c["w"], 2)
+    nearest = F.array_min(F.transform(centers, lambda c, i: F.struct(apart(c).alias("d"), i.alias("i"), c.alias("c"))))
+    return points.select("car_id", nearest.alias("n")).select(
+        "car_id",
+        F.lit(best).alias("k"),
+        F.col("n.i").cast("int").alias("cluster"),
+        F.col("n.c.h").alias("center_horsepower"),
+        F.col("n.c.w").alias("center_weight"),
+    )

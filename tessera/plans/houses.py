@@ -19,11 +19,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.delimited import field, is_blank, is_decimal, split_plain, strip_cr
+from tessera.functions.delimited import field, is_blank, is_decimal, parse_double, split_plain, strip_cr
 from tessera.operators.aggregates import average_by_key, count_sum_by_key
 from tessera.operators.profiling import grouped_quantiles
+from tessera.operators.running import with_total_before
 from tessera.sources.tables import read_table
-from tessera.workspace import new_path
+from tessera.workspace import new_path, save_table
 
 HEADER_MARKER = "Bedrooms"
 
@@ -94,6 +95,33 @@ def _lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "house_lines")
 
 
+def price_against_location(lines: DataFrame) -> DataFrame:
+    """Price per square foot of every listing, and its ratio to the exact median of its location.
+
+    Of lines that share an mls number the first one counts.
+    """
+    split = lines.select("line_id", strip_cr("line").alias("_l")).select("*", F.explode(F.array(split_plain("_l"))).alias("_f"))
+    price, size = (parse_double(F.trim(field("_f", i))) for i in (2, 5))
+    whole = (outcome(F.col("_l"), F.col("_f")) == "parsed") & (F.size("_f") == 8)
+    priced = split.where(whole & (price > 0) & (size > 0)).select(
+        "line_id", field("_f", 0).alias("mls"), F.struct(field("_f", 1).alias("location"), (price / size).alias("ppsf")).alias("home")
+    )
+    listings = priced.groupBy("mls").agg(F.min_by("home", "line_id").alias("home")).select("mls", "home.*", F.lit(1).alias("one"))
+    # Places by price within a location, so that no task gathers a whole location to find its middle.
+    placed = save_table(with_total_before(listings, "location", ["ppsf", "mls"], "one", "before"), lines.sparkSession, "priced-listings")
+    sizes = placed.groupBy("location").agg(F.count("*").alias("n"))
+    middle = (F.col("before") == F.floor((F.col("n") - 1) / 2)) | (F.col("before") == F.floor(F.col("n") / 2))
+    medians = placed.join(sizes, "location").where(middle).groupBy("location").agg(F.avg("ppsf").alias("location_median"))
+    return placed.join(medians, "location").select(
+        "mls", "location", F.col("ppsf").alias("price_per_sqft"), "location_median", (F.col("ppsf") / F.col("location_median")).alias("ratio")
+    )
+
+
+def house_price_vs_location(spark: SparkSession, base: str) -> DataFrame:
+    """Every listing's price per square foot against the median of its location."""
+    return price_against_location(_lines(spark, base))
+
+
 def house_lines_parse(spark: SparkSession, base: str) -> DataFrame:
     """Parsed (price, bedrooms) listings; header lines dropped, bad lines quarantined."""
     return parse_house_lines(spark, _lines(spark, base)).parsed
@@ -188,3 +216,15 @@ FROM parsed GROUP BY 1
 HOUSE_LISTING_QUARANTINE_SUMMARY_SQL = (
     "WITH " + HOUSE_OUTCOMES_SQL + "SELECT outcome, count(*)::BIGINT AS lines FROM outcomes GROUP BY outcome"
 )
+
+HOUSE_PRICE_VS_LOCATION_SQL = r"""
+WITH src AS (SELECT line_id, CASE WHEN right(line, 1) = chr(13) THEN left(line, length(line) - 1) ELSE line END AS l FROM house_lines),
+f AS (SELECT line_id, string_split(l, ',') AS f FROM src WHERE NOT contains(l, 'Bedrooms')),
+ok AS (SELECT line_id, f[1] AS mls, f[2] AS location, CAST(trim(f[3]) AS DOUBLE) / CAST(trim(f[6]) AS DOUBLE) AS p FROM f
+       WHERE len(f) = 8 AND regexp_full_match(trim(f[3]), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+         AND regexp_full_match(trim(f[6]), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+         AND TRY_CAST(trim(f[3]) AS DOUBLE) > 0 AND TRY_CAST(trim(f[6]) AS DOUBLE) > 0
+       QUALIFY row_number() OVER (PARTITION BY f[1] ORDER BY line_id) = 1)
+SELECT mls, location, p AS price_per_sqft, median(p) OVER (PARTITION BY location) AS location_median,
+       p / median(p) OVER (PARTITION BY location) AS ratio FROM ok
+"""

@@ -9,7 +9,8 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header at a new ``path``.
 
     Nulls become empty fields, quotes inside values are doubled, text is quoted
-    where needed, and surrounding spaces are kept.  Each task writes its own
+    where needed, and surrounding spaces are kept.  Times are written in UTC with
+    microseconds.  Each task writes its own
     part file with a header.
     """
     (
@@ -17,6 +18,8 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .option("timeZone", "UTC")
         .csv(path)
     )
 
