@@ -59,8 +59,7 @@ class LanguageModel:
     ``mass`` and ``backoff`` have a column per language and a last row for
     n-grams that are not in ``keys``.  ``typical`` and ``limit`` calibrate
     rejection: the usual bits per character and the largest excess over them that is accepted;
-    ``foreign`` is what words of the nearest other language, or words with
-    shuffled letters, take."""
+    ``foreign`` is what words that no model knows take."""
 
     languages: list[str]
     keys: list[np.ndarray]
@@ -136,25 +135,24 @@ def fit(words: pd.DataFrame) -> LanguageModel:
 
 
 def _word_levels(model: LanguageModel, words: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Bits per character that each model takes for its own words, and for what it should reject.
+    """Bits per character of each language's words, and of words that no model knows.
 
-    The latter is the least of the other languages' words and of its own words
-    after their letters traded places.
+    Each word counts as in its likeliest language.  Unknown are a language's words
+    without its own model, and its words after their letters traded places.
     """
-    chars, bits = np.zeros(len(model.languages)), np.zeros((len(model.languages),) * 2)
-    scrambled = np.zeros(len(model.languages))
+    usual, unknown = np.zeros(len(model.languages)), np.inf
     for i, name in enumerate(model.languages):
         own = words[words["lang"] == name].sort_values("word")
         texts, n = own["word"].tolist(), own["n"].to_numpy(dtype=np.float64)
-        bits[i], chars[i] = n @ model.word_bits(texts), n @ (own["word"].str.len() + 1)
+        bits, chars = model.word_bits(texts), n @ (own["word"].str.len() + 1)
+        usual[i] = n @ bits.min(axis=1) / chars
         letters = np.array(list("".join(texts)))
         np.random.default_rng(0).shuffle(letters)
         mixed = ["".join(part) for part in np.split(letters, np.cumsum([len(t) for t in texts])[:-1])]
-        scrambled[i] = model.word_bits(mixed)[:, i].sum() / (len(letters) + len(mixed))
-    level = bits / chars[:, None]  # by language of the words, then of the model
-    usual = level.diagonal().copy()
-    np.fill_diagonal(level, np.inf)
-    return usual, np.minimum(level.min(axis=0), scrambled)
+        unknown = min(unknown, model.word_bits(mixed).min(axis=1).sum() / (len(letters) + len(mixed)))
+        if len(model.languages) > 1:
+            unknown = min(unknown, n @ np.delete(bits, i, axis=1).min(axis=1) / chars)
+    return usual, np.full(len(usual), unknown)
 
 
 class TextScorer:
@@ -165,8 +163,8 @@ class TextScorer:
     def __init__(self, model: LanguageModel) -> None:
         self.model = model
         self.known: dict[str, int] = {}
-        # By remembered token: bits per language, then characters scored.
-        self.rows = np.zeros((_CACHED_WORDS + 2 * self._AT_ONCE, len(model.languages) + 1))
+        # By remembered token: bits per language, bits with each word in its likeliest one, characters scored.
+        self.rows = np.zeros((_CACHED_WORDS + 2 * self._AT_ONCE, len(model.languages) + 2))
 
     def _learn(self, tokens: set[str]) -> None:
         tokens = sorted(tokens)
@@ -176,13 +174,14 @@ class TextScorer:
         new = np.zeros((len(tokens), self.rows.shape[1]))
         if words:
             owner = np.repeat(np.arange(len(tokens)), [len(r) for r in runs])
-            scored = np.column_stack([self.model.word_bits(words), [len(w) + 1 for w in words]])
+            bits = self.model.word_bits(words)
+            scored = np.column_stack([bits, bits.min(axis=1), [len(w) + 1 for w in words]])
             np.add.at(new, owner, scored)
         self.rows[at : at + len(tokens)] = new
         self.known.update(zip(tokens, range(at, at + len(tokens)), strict=True))
 
     def totals(self, texts: list[str | None]) -> np.ndarray:
-        """For each text, the bits per language and, last, the characters scored."""
+        """For each text, the bits per language, those with each word in its likeliest one, and the characters scored."""
         out = np.zeros((len(texts), self.rows.shape[1]))
         parts: list[tuple[int, list[str]]] = []
         waiting = 0
@@ -210,12 +209,12 @@ class TextScorer:
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
         """Language, score (0 to 1), bits per character and acceptance of each text."""
         totals = self.totals(texts)
-        bits, size = totals[:, :-1], totals[:, -1]
+        bits, mixed, size = totals[:, :-2], totals[:, -2], totals[:, -1]
         best = bits.argmin(axis=1)
         least = bits[np.arange(len(bits)), best]
         # The share of the best language if all were equally likely beforehand.
         score = np.where(size > 0, 1 / np.exp2(np.maximum(least[:, None] - bits, -1000)).sum(axis=1), 0.0)
-        entropy = least / np.maximum(size, 1)
+        entropy = mixed / np.maximum(size, 1)
         accepted = (size > 0) & ~(_excess(entropy, self.model.typical[best], size) > self.model.limit[best])
         names = [self.model.languages[b] if n else UNKNOWN for b, n in zip(best, size, strict=True)]
         return names, score, entropy, accepted
@@ -296,9 +295,11 @@ def _excess(entropy: np.ndarray, typical: np.ndarray, size: np.ndarray) -> np.nd
 def calibrate(model: LanguageModel, held: pd.DataFrame, accept: float) -> LanguageModel:
     """Set the limits of rejection from texts whose language the model found.
 
-    A text is rejected when it lies nearer to another language, or to scrambled
-    words, than to the usual text of its own, and beyond a share ``accept`` of the
-    texts in ``held``.  Without such texts, the usual is that of the fitted words.
+    A text is rejected when it lies at least three quarters of the way from the usual
+    text of its language to words that no model knows, and beyond a share ``accept``
+    of the texts in ``held``.  Each word counts as in its likeliest language, so texts that mix
+    learned languages stay.  Without texts in ``held``, the usual is that of the
+    fitted words.
     """
     typical, limit = model.typical.copy(), model.limit.copy()
     for i, name in enumerate(model.languages):
@@ -306,5 +307,5 @@ def calibrate(model: LanguageModel, held: pd.DataFrame, accept: float) -> Langua
         if len(own):
             typical[i] = own["bits_per_char"].median()
         excess = _excess(own["bits_per_char"], typical[i], own["size"])
-        limit[i] = max(excess.quantile(accept) if len(own) else 0.0, (model.foreign[i] - typical[i]) / 2)
+        limit[i] = max(excess.quantile(accept) if len(own) else 0.0, 0.75 * (model.foreign[i] - typical[i]))
     return replace(model, typical=typical, limit=limit)
