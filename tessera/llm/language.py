@@ -295,9 +295,9 @@ def _excess(entropy: np.ndarray, typical: np.ndarray, size: np.ndarray) -> np.nd
 def calibrate(model: LanguageModel, held: pd.DataFrame, accept: float) -> LanguageModel:
     """Set the limits of rejection from texts whose language the model found.
 
-    A text is rejected when it lies at least three quarters of the way from the usual
-    text of its language to words that no model knows, and beyond a share ``accept``
-    of the texts in ``held``.  Each word counts as in its likeliest language, so texts that mix
+    A text is rejected when it lies nearer to words that no model knows than to the
+    usual text of its language, and beyond a share ``accept`` of the texts in
+    ``held``.  Each word counts as in its likeliest language, so texts that mix
     learned languages stay.  Without texts in ``held``, the usual is that of the
     fitted words.
     """
@@ -307,5 +307,5 @@ def calibrate(model: LanguageModel, held: pd.DataFrame, accept: float) -> Langua
         if len(own):
             typical[i] = own["bits_per_char"].median()
         excess = _excess(own["bits_per_char"], typical[i], own["size"])
-        limit[i] = max(excess.quantile(accept) if len(own) else 0.0, 0.75 * (model.foreign[i] - typical[i]))
+        limit[i] = max(excess.quantile(accept) if len(own) else 0.0, (model.foreign[i] - typical[i]) / 2)
     return replace(model, typical=typical, limit=limit)
