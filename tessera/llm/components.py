@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tessera.workspace import save_table
 
+SLICES = 64
+
 
 def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """``node`` and ``root`` (the smallest node of its component) for every node with an edge.
@@ -37,11 +39,22 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
 
 
 def _hang(links: DataFrame, which) -> DataFrame:
-    """Link the chosen neighbours of every node to the smallest node around it."""
-    least = links.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least"))
-    chosen = links.where(which).join(least, "node").select(F.col("root").alias("node"), F.col("least").alias("root"))
+    """Link the chosen neighbours of every node to the smallest node around it.
+
+    The links of a node are dealt into slices, and the smallest node is sent to
+    those slices that have any, so that a node with very many links does not
+    land in one task.
+    """
+    sliced = links.withColumn("slice", F.pmod(F.xxhash64("root"), F.lit(SLICES)))
+    parts = sliced.groupBy("node", "slice").agg(F.min("root").alias("root"))
+    least = parts.groupBy("node").agg(
+        F.least(F.min("root"), F.col("node")).alias("least"), F.collect_list("slice").alias("slices")
+    )
+    sent = least.select("node", "least", F.explode("slices").alias("slice"))
+    chosen = sliced.where(which).join(sent, ["node", "slice"])
+    moved = chosen.select(F.col("root").alias("node"), F.col("least").alias("root"))
     own = least.select("node", F.col("least").alias("root"))
-    return chosen.union(own).where(F.col("node") != F.col("root"))
+    return moved.union(own).where(F.col("node") != F.col("root"))
 
 
 def _digest(links: DataFrame) -> tuple:

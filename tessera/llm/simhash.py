@@ -11,13 +11,16 @@ dropped, and the rest are verified by their exact bit distance.  A pair that
 meets under several postings is reported under the first one only.
 
 Equal fingerprints collapse to one index entry before any pair is formed, so
-thousands of copies cost one posting.
+thousands of copies cost one posting.  Many near copies with different
+fingerprints crowd a posting; their links come from shared points between them
+instead of from all their pairs, so the work stays in proportion to their number.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -73,29 +76,40 @@ def _shared_bytes(a: Column, b: Column) -> list[Column]:
     return [differing.bitwiseAND(F.lit(255 << (8 * p) if p < 7 else -(1 << 56))) == 0 for p in range(8)]
 
 
+def _masks(max_bits: int) -> list[int]:
+    """The bits of each group of byte positions that fingerprints are posted under."""
+    matches = 8 - max_bits
+    if not 1 <= matches <= 8:
+        raise ValueError("max_bits must leave at least one byte that is sure to match (0 to 7)")
+    masks = [sum(255 << (8 * p) for p in g) for g in combinations(range(8), matches)]
+    return [m - (1 << 64) if m >= 1 << 63 else m for m in masks]
+
+
+def _postings(prints: DataFrame, column: str, max_bits: int) -> DataFrame:
+    """``fp`` under the ``bytes`` it has at each group of ``positions``."""
+    own = F.col(column)
+    values = F.array(*[own.bitwiseAND(F.lit(m)) for m in _masks(max_bits)])
+    return prints.select(own.alias("fp"), F.posexplode(values).alias("positions", "bytes"))
+
+
 def near_pairs(prints: DataFrame, column: str, max_bits: int) -> DataFrame:
     """Pairs (``a`` < ``b``) of distinct fingerprints within ``max_bits`` bits.
 
     ``prints`` holds each fingerprint once.
     """
-    matches = 8 - max_bits
-    if not 1 <= matches <= 8:
-        raise ValueError("max_bits must leave at least one byte that is sure to match (0 to 7)")
-    groups = list(combinations(range(8), matches))
-    masks = [sum(255 << (8 * p) for p in g) for g in groups]
-    masks = [m - (1 << 64) if m >= 1 << 63 else m for m in masks]
-    own = F.col(column)
-    postings = prints.select(
-        own.alias("fp"),
-        F.posexplode(F.array(*[own.bitwiseAND(F.lit(m)) for m in masks])).alias("positions", "bytes"),
-    )
+    return _meeting_pairs(_postings(prints, column, max_bits), max_bits)
+
+
+def _meeting_pairs(postings: DataFrame, max_bits: int) -> DataFrame:
+    """The near pairs among fingerprints that meet under a posting, each under its first one."""
+    masks, matches = _masks(max_bits), 8 - max_bits
     a = postings.select("positions", "bytes", F.col("fp").alias("a"))
     b = postings.select("positions", "bytes", F.col("fp").alias("b"))
     shared = _shared_bytes(F.col("a"), F.col("b"))
     tally = sum((s.cast("int") for s in shared[1:]), shared[0].cast("int"))
     # The first group of positions, in index order, on which the pair agrees.
-    first = F.lit(len(groups))
-    for i in reversed(range(len(groups))):
+    first = F.lit(len(masks))
+    for i in reversed(range(len(masks))):
         agree = F.col("a").bitwiseXOR(F.col("b")).bitwiseAND(F.lit(masks[i])) == 0
         first = F.when(agree, F.lit(i)).otherwise(first)
     met = a.join(b, ["positions", "bytes"]).where(F.col("a") < F.col("b"))
@@ -104,13 +118,59 @@ def near_pairs(prints: DataFrame, column: str, max_bits: int) -> DataFrame:
     ).where(F.col("positions") == first).select("a", "b")
 
 
+def _links_between_points(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect whatever the near pairs of ``prints`` (fp) connect.
+
+    Two fingerprints are near exactly if some 64-bit point lies within half of
+    ``max_bits`` (rounded down) of one and within the other half of the other.
+    Each fingerprint is sent to all points around it; those that meet at a point
+    are linked to the smallest one in its inner half.  A point has no more
+    fingerprints than a fingerprint has points, so no group grows with the data.
+    """
+    # Choose bits in ascending order; choosing 64 ends the choice.
+    points = prints.select("fp", F.col("fp").alias("point"), F.lit(0).alias("start"), F.lit(0).alias("flips"))
+    for _ in range((max_bits + 1) // 2):
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))
+        more = F.col("bit") < 64
+        points = points.select("*", F.explode(F.sequence("start", F.lit(64))).alias("bit")).select(
+            "fp",
+            F.when(more, F.col("point").bitwiseXOR(bit)).otherwise(F.col("point")).alias("point"),
+            F.least(F.col("bit") + 1, F.lit(64)).alias("start"),
+            (F.col("flips") + more.cast("int")).alias("flips"),
+        )
+    met = points.groupBy("point").agg(
+        F.min(F.when(F.col("flips") <= max_bits // 2, F.col("fp"))).alias("a"), F.collect_list("fp").alias("near")
+    )
+    linked = met.where(F.col("a").isNotNull() & (F.size("near") > 1)).select("a", F.explode("near").alias("b"))
+    return linked.where("a != b").distinct()
+
+
+def near_links(prints: DataFrame, column: str, max_bits: int, crowd: int | None = None) -> DataFrame:
+    """Links (``a``, ``b``) of near fingerprints that connect all that the near pairs connect.
+
+    ``prints`` holds each fingerprint once.  Under a posting with at most ``crowd``
+    fingerprints every near pair is a link; the fingerprints of fuller postings are
+    linked through the points between them.  Both ways are exact, so ``crowd`` only
+    moves work; by default it is half the number of points around a fingerprint.
+    """
+    if crowd is None:
+        crowd = sum(comb(64, n) for n in range((max_bits + 1) // 2 + 1)) // 2
+    postings = _postings(prints, column, max_bits)
+    place = ["positions", "bytes"]
+    full = postings.groupBy(place).count().where(F.col("count") > crowd).select(place)
+    full = save_table(full, prints.sparkSession, "full-postings")
+    pairs = _meeting_pairs(postings.join(full, place, "left_anti"), max_bits)
+    crowded = postings.join(full, place, "left_semi").select("fp").distinct()
+    return pairs.union(_links_between_points(crowded, max_bits))
+
+
 def linked_fingerprints(prints: DataFrame, column: str, max_bits: int) -> DataFrame:
     """``fp`` and ``root`` for every fingerprint that has a near one.
 
     ``prints`` holds each fingerprint once.  Fingerprints reachable from each
     other through links of at most ``max_bits`` bits share a root.
     """
-    links = connected_components(prints.sparkSession, near_pairs(prints, column, max_bits))
+    links = connected_components(prints.sparkSession, near_links(prints, column, max_bits))
     return links.select(F.col("node").alias("fp"), "root")
 
 

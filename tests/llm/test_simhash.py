@@ -1,11 +1,12 @@
 import random
 import re
 
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_pairs, text_fingerprint
+from tessera.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links, near_pairs, text_fingerprint
 
 
 def slow_fingerprint(text, k):
@@ -39,6 +40,36 @@ def test_near_pairs_are_all_pairs_within_the_distance(spark):
     assert got == sorted((a, b) for a in signed for b in signed if a < b and near(a, b))
 
 
+@pytest.mark.parametrize("max_bits", [1, 3, 4])
+def test_crowded_postings_link_what_all_near_pairs_link(spark, max_bits):
+    rng = random.Random(max_bits)
+    prints = set()
+    for base in (rng.getrandbits(64) for _ in range(6)):
+        prints.add(base)
+        for _ in range(25):
+            base ^= sum(1 << p for p in rng.sample(range(64), rng.choice([1, max_bits, max_bits, max_bits + 1])))
+            prints.add(base)
+    signed = [p - (1 << 64) if p >> 63 else p for p in sorted(prints)]
+    near = lambda a, b: ((a ^ b) & (1 << 64) - 1).bit_count() <= max_bits
+
+    def groups(links):
+        root = {p: p for p in signed}
+        for a, b in links:
+            old, new = root[a], root[b]
+            root = {p: new if r == old else r for p, r in root.items()}
+        found = {}
+        for p, r in root.items():
+            found.setdefault(r, []).append(p)
+        return sorted(found.values())
+
+    want = groups((a, b) for a in signed for b in signed if a < b and near(a, b))
+    table = spark.createDataFrame([(p,) for p in signed], "fp long")
+    for crowd in (0, 3, None):
+        links = [tuple(r) for r in near_links(table, "fp", max_bits, crowd).collect()]
+        assert all(near(a, b) for a, b in links)
+        assert groups(links) == want
+
+
 def test_components_of_paths_stars_and_loops(spark):
     path = [(i, i + 1) for i in range(100, 160)]
     edges = [*path, (1, 2), (2, 1), (2, 2), (7, 5), (7, 6), (9, 9)]
