@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from tessera.functions.text import normalise_category
 from tessera.plans import bank
 from tessera.plans.airports import in_country, split_lines
 from tessera.plans.houses import parsed_listings
@@ -144,7 +145,7 @@ def on_time(calls: DataFrame, days: int = LATE_ALLOWANCE_DAYS) -> DataFrame:
     return calls.where(lag <= F.lit(days * DAY_MICROS))
 
 
-CALLS_BY_DAY = T.StructType(BANK_CONTACTS.fields + [T.StructField("call_day", T.DateType())])
+CALLS_BY_MONTH = T.StructType(BANK_CONTACTS.fields + [T.StructField("call_month", T.DateType())])
 
 DAILY_RATES = T.StructType(
     [
@@ -159,9 +160,9 @@ DAILY_RATES = T.StructType(
 
 
 def daily_deposit_rates(current: DataFrame) -> DataFrame:
-    """(day, calls, answered, deposits, rate) per UTC day of the call (``call_day``)."""
-    answer = F.lower(F.trim("deposit"))
-    return current.groupBy(F.col("call_day").alias("day")).agg(
+    """(day, calls, answered, deposits, rate) per UTC day of the call."""
+    answer = normalise_category("deposit")
+    return current.groupBy(bank.utc_date("contacted_at").alias("day")).agg(
         F.count(F.lit(1)).alias("calls"),
         F.count(F.when(answer.isin("yes", "no"), 1)).alias("answered"),
         F.count(F.when(answer == "yes", 1)).alias("deposits"),
@@ -174,27 +175,29 @@ def run_deposit_rate_by_day(
     """Daily calls and deposits from the call stream, kept up to date batch by batch.
 
     Rows more than seven days late are dropped.  The rest merge into a keyed
-    table of current calls, partitioned by call day (a call never changes its
-    day).  Each batch then recomputes only the days it touched, reading just
-    those partitions, and merges their new totals into a table keyed by day;
+    table of current calls, partitioned by month (a call never changes its
+    day; a folder per day would hold tiny files).  Each batch then recomputes only
+    the days it touched, reading just their months, and merges their new totals
+    into a table keyed by day;
     so corrections replace earlier versions and each call counts once.  A
     batch replayed after a restart skips the call merge and finishes the
     daily update if it had not been committed.
     """
-    calls = on_time(read_stream(spark, source, BANK_CONTACTS, files_per_batch)).withColumn(
-        "call_day", bank.utc_date("contacted_at")
-    )
-    table = KeyedTable(spark, f"{root}/calls", ["contact_id"], "recorded_at", CALLS_BY_DAY, partition_col="call_day")
+    day = bank.utc_date("contacted_at")
+    stream = on_time(read_stream(spark, source, BANK_CONTACTS, files_per_batch))
+    calls = stream.withColumn("call_month", F.trunc(day, "month"))
+    table = KeyedTable(spark, f"{root}/calls", ["contact_id"], "recorded_at", CALLS_BY_MONTH, partition_col="call_month")
     daily = KeyedTable(spark, f"{root}/daily", ["day"], "batch_id", DAILY_RATES)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, batch_id)
         # The days one batch touches are bounded by its time span.
-        days = [r["call_day"] for r in batch.select("call_day").distinct().collect()]
+        days = [r["day"] for r in batch.select(day.alias("day")).distinct().collect()]
         if days:
+            touched = table.current(sorted({d.replace(day=1) for d in days})).where(day.isin(days))
             # Later states of the call table win, whichever stream merged them.
             state = F.lit(len(table.committed())).cast("long")
-            daily.merge(daily_deposit_rates(table.current(days)).withColumn("batch_id", state), batch_id, unique_keys=True)
+            daily.merge(daily_deposit_rates(touched).withColumn("batch_id", state), batch_id, unique_keys=True)
 
     run(calls.writeStream.foreachBatch(update), checkpoint)
     return daily.current().drop("batch_id")

@@ -4,6 +4,7 @@ import pytest
 
 from pyspark.sql import types as T
 
+from tessera.sources.schemas import BANK_CONTACTS
 from tessera.streaming import jobs
 from tessera.streaming.keyed_table import KeyedTable
 from tessera.workspace import new_path
@@ -94,3 +95,40 @@ def test_new_checkpoint_merges_its_batches_and_totals_refuse_it(spark):
     jobs.run_word_count(spark, lines, counts, new_path(spark, "ckpt"))
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
         jobs.run_word_count(spark, lines, counts, new_path(spark, "ckpt"))
+
+
+def test_daily_rates_catch_up_after_a_stop_between_their_two_commits(spark, monkeypatch):
+    from pyspark.errors import StreamingQueryException
+
+    landing, root, ckpt = (new_path(spark, f"daily_{x}") for x in ("landing", "table", "ckpt"))
+
+    def deliver(*calls):
+        """Calls made up for the test: id, day of the call, days until recorded, answer."""
+        rows = []
+        for call, day, lag, answer in calls:
+            at = dt.datetime(2024, 1, day, 12)
+            values = {"contact_id": call, "deposit": answer, "contacted_at": at, "recorded_at": at + dt.timedelta(days=lag)}
+            rows.append(tuple(values.get(f.name) for f in BANK_CONTACTS.fields))
+        spark.createDataFrame(rows, BANK_CONTACTS).coalesce(1).write.mode("append").parquet(landing)
+
+    def rates():
+        found = jobs.run_deposit_rate_by_day(spark, landing, root, ckpt).collect()
+        return {r.day.day: (r.calls, r.answered, r.deposits, r.rate) for r in found}
+
+    deliver((1, 1, 0, "yes\t"), (2, 1, 0, " No"), (3, 2, 0, None), (4, 2, 8, "yes"))
+    assert rates() == {1: (2, 2, 1, 0.5), 2: (1, 0, 0, None)}
+
+    merge = KeyedTable.merge
+
+    def stop_before_days(table, *args, **named):
+        if table.root.endswith("/daily"):
+            raise RuntimeError("stopped")
+        return merge(table, *args, **named)
+
+    # Call 1 is corrected and call 5 arrives; the job stops once the calls are merged but not yet their days.
+    deliver((1, 1, 1, "no"), (5, 2, 1, "yes"))
+    with monkeypatch.context() as patched:
+        patched.setattr(KeyedTable, "merge", stop_before_days)
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            rates()
+    assert rates() == {1: (2, 2, 0, 0.0), 2: (2, 1, 1, 1.0)}
