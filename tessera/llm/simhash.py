@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.components import connected_components
+from tessera.llm.components import SLICES, connected_components
 from tessera.workspace import save_table
 
 SEED = 42
@@ -188,17 +188,20 @@ def near_duplicate_groups(
     """
     spark = docs.sparkSession
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    prints = with_fingerprint(source, "text", "fp", shingle).select("key", "fp")
-    prints = save_table(prints, spark, "fingerprints")
-    distinct = save_table(prints.groupBy("fp").agg(F.min("key").alias("first_key")), spark, "distinct-fingerprints")
+    # Copies are dealt into slices, so that no task gets all rows of a frequent fingerprint.
+    dealt = F.pmod(F.monotonically_increasing_id(), F.lit(SLICES)).alias("slice")
+    prints = save_table(with_fingerprint(source, "text", "fp", shingle).select("key", "fp", dealt), spark, "fingerprints")
+    parts = prints.groupBy("fp", "slice").agg(F.min("key").alias("first_key"))
+    distinct = parts.groupBy("fp").agg(F.min("first_key").alias("first_key"), F.collect_list("slice").alias("slices"))
+    distinct = save_table(distinct, spark, "distinct-fingerprints")
     linked = linked_fingerprints(distinct, "fp", max_bits)
     joined = distinct.join(linked, "fp")
     roots = joined.groupBy("root").agg(F.min("first_key").alias("component"))
     merged = joined.join(roots, "root").select("fp", "component")
     components = distinct.join(merged, "fp", "left").select(
-        "fp", F.coalesce("component", "first_key").alias("component")
+        "fp", F.coalesce("component", "first_key").alias("component"), F.explode("slices").alias("slice")
     )
-    return prints.join(components, "fp").select(
+    return prints.join(components, ["fp", "slice"]).select(
         F.col("key").alias(key), F.col("fp").alias("fingerprint"), "component"
     )
 

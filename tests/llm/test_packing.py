@@ -25,6 +25,25 @@ def test_sum_of_squares_fills_sequences():
         assert offsets[own].tolist() == np.cumsum([0, *lengths[own][:-1]]).tolist()
 
 
+def test_each_length_goes_where_the_sum_of_squares_becomes_smallest():
+    capacity = 24
+    for seed in range(20):
+        lengths = np.random.default_rng(seed).integers(1, capacity, 60)
+        bins, offsets = packing.sum_of_squares(lengths, capacity)
+        filled: dict[int, int] = {}
+
+        def squares(levels):
+            gaps = [capacity - level for level in levels if level < capacity]
+            return sum(gaps.count(g) ** 2 for g in set(gaps))
+
+        for length, b, offset in zip(lengths.tolist(), bins.tolist(), offsets.tolist(), strict=True):
+            choices = {c: squares((filled | {c: level + length}).values()) for c, level in filled.items() if level + length <= capacity}
+            assert offset == filled.get(b, 0)
+            # A sequence is opened only when no open one has room.
+            assert choices[b] == min(choices.values()) if choices else b not in filled
+            filled[b] = offset + length
+
+
 def test_pieces_rebuild_documents(documents):
     texts = {1: "one two three " * 40, 2: None, 3: "", 4: "four five six"}
     rows = [(i, t, "en", "a") for i, t in texts.items()] + [(4, texts[4], "en", "a"), (None, "seven", "en", "a")]

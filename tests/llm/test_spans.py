@@ -2,6 +2,9 @@
 
 import re
 
+import numpy as np
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from tessera.llm import personal_data, secrets, spans
@@ -93,6 +96,18 @@ def test_candidate_model_learns_from_checked_formats(spark, documents):
     assert "123456789" not in [s.value for s in got]
 
 
+def test_trees_as_columns_score_like_the_fitted_model(spark):
+    # Few distinct values, so that many rows lie exactly on a threshold.
+    values = np.random.default_rng(7).integers(0, 6, (400, 4)) / 2
+    rows = [(x.tolist(), float(x[0] * x[1] > x[2] + x[3] / 2)) for x in values]
+    examples = spark.createDataFrame(rows, "x array<double>, label double").withColumn("features", array_to_vector("x"))
+    fitted = GBTClassifier(maxIter=8, maxDepth=4, seed=3).fit(examples)
+    own = personal_data.CandidateModel(fitted, 0.0).margin(F.col("x"))
+    scored = fitted.transform(examples).select(own.alias("own"), vector_to_array("rawPrediction")[1].alias("want")).collect()
+    assert len({round(r.want, 6) for r in scored}) > 20
+    np.testing.assert_allclose([r.own for r in scored], [r.want for r in scored], atol=1e-9)
+
+
 def test_free_formats_are_found_however_many_a_corpus_holds(spark, documents):
     rows = [(i, f"call +1 (0{i % 90 + 10}) 555-{i % 9000 + 1000} now", "en", "a") for i in range(200)]
     rows += [(i, f"or try (0{i % 90 + 10}) 555-{i % 9000 + 1000} or jo{i} [at] host [dot] org", "en", "a") for i in range(200, 600)]
