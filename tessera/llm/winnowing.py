@@ -114,6 +114,5 @@ def likeness(a: str, b: str) -> Column:
 
 def as_text(prints: str) -> Column:
     """Fingerprints as ``position:hash`` in hexadecimal, joined by spaces."""
-    return F.array_join(
-        F.transform(prints, lambda p: F.concat(F.lower(F.hex(p["position"])), F.lit(":"), F.lower(F.hex(p["hash"])))), " "
-    )
+    written = F.transform(prints, lambda p: F.concat(F.hex(p["position"]), F.lit(":"), F.hex(p["hash"])))
+    return F.lower(F.array_join(written, " "))
