@@ -51,7 +51,8 @@ def _hang(links: DataFrame, which) -> DataFrame:
         F.least(F.min("root"), F.col("node")).alias("least"), F.collect_list("slice").alias("slices")
     )
     sent = least.select("node", "least", F.explode("slices").alias("slice"))
-    chosen = sliced.where(which).join(sent, ["node", "slice"])
+    # The smallest nodes may be as many as the links, too many to broadcast.
+    chosen = sliced.where(which).join(sent.hint("merge"), ["node", "slice"])
     moved = chosen.select(F.col("root").alias("node"), F.col("least").alias("root"))
     own = least.select("node", F.col("least").alias("root"))
     return moved.union(own).where(F.col("node") != F.col("root"))

@@ -112,7 +112,8 @@ def _meeting_pairs(postings: DataFrame, max_bits: int) -> DataFrame:
     for i in reversed(range(len(masks))):
         agree = F.col("a").bitwiseXOR(F.col("b")).bitwiseAND(F.lit(masks[i])) == 0
         first = F.when(agree, F.lit(i)).otherwise(first)
-    met = a.join(b, ["positions", "bytes"]).where(F.col("a") < F.col("b"))
+    # Spark estimates the postings by the size of the fingerprints and would broadcast them.
+    met = a.join(b.hint("merge"), ["positions", "bytes"]).where(F.col("a") < F.col("b"))
     return met.where(tally >= matches).where(
         F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
     ).where(F.col("positions") == first).select("a", "b")

@@ -5,7 +5,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tessera.llm.components import connected_components
+from tessera.llm.components import _hang, connected_components
 from tessera.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links, near_pairs, text_fingerprint
 
 
@@ -89,3 +89,11 @@ def test_groups_with_nulls_copies_and_repeated_rows(documents):
     assert kept.columns == [*docs.columns, "root", "fp"]
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 7]
     assert drop_near_duplicates(documents([])).count() == near_duplicate_groups(documents([])).count() == 0
+
+
+def test_postings_and_neighbourhoods_are_not_broadcast(spark):
+    prints = spark.range(100).withColumnRenamed("id", "fp")
+    links = spark.range(100).select(F.col("id").alias("node"), (F.col("id") + 1).alias("root"))
+    for table in (near_pairs(prints, "fp", 4), _hang(links, F.lit(True))):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
