@@ -202,7 +202,7 @@ def near_duplicate_groups(
     components = distinct.join(merged, "fp", "left").select(
         "fp", F.coalesce("component", "first_key").alias("component"), F.explode("slices").alias("slice")
     )
-    return prints.join(components, ["fp", "slice"]).select(
+    return prints.join(components.hint("merge"), ["fp", "slice"]).select(
         F.col("key").alias(key), F.col("fp").alias("fingerprint"), "component"
     )
 

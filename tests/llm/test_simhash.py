@@ -97,3 +97,10 @@ def test_postings_and_neighbourhoods_are_not_broadcast(spark):
     for table in (near_pairs(prints, "fp", 4), _hang(links, F.lit(True))):
         plan = table._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_groups_of_copies_are_not_broadcast(spark, documents):
+    groups = near_duplicate_groups(documents([(i, f"text {i % 5}", "en", "a") for i in range(20)]))
+    groups.collect()
+    plan = groups._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"\w+Join", plan)[0] == "SortMergeJoin"
