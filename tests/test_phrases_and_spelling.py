@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
 from tessera.operators.phrases import find_phrases
@@ -47,6 +48,12 @@ def test_every_near_name_is_found(spark):
     assert likely_names(df.limit(0)).count() == 0
 
 
+def test_keys_of_names_are_not_broadcast(spark):
+    names = spark.range(100).select(F.col("id").cast("string").alias("name"), F.col("id").alias("uses"))
+    plan = likely_names(names)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_misspelled_airports(spark, small):
     parsed = duck(small, "SELECT DISTINCT name, airport_no FROM (" + airports.AIRPORT_LINES_PARSE_SQL + ") WHERE name <> ''")
     expected = likely_by_comparing_all(parsed.groupby("name").size().to_dict())
