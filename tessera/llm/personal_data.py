@@ -166,21 +166,16 @@ def _labelled(spark: SparkSession) -> DataFrame:
     return spark.range(0, _FILLS, 1, 1).select("id", F.inline(texts)).select(filled.alias("t"), "label")
 
 
-def train(
-    docs: DataFrame, text: str = "text", sample_documents: int = 20_000, precision: float = 0.98, seed: int = 11
-) -> CandidateModel:
-    """Fit the candidate model on the labelled texts and about ``sample_documents`` documents of ``docs``.
+def train(docs: DataFrame, text: str = "text", precision: float = 0.98, seed: int = 11) -> CandidateModel:
+    """Fit the candidate model on the labelled texts and all documents of ``docs``.
 
     Personal and harmless examples weigh the same, and within each the labelled
     texts as much as the documents.  A quarter of the examples calibrates the
     limit: the lowest margin from which a share ``precision`` of the accepted
     weight is personal data.
     """
-    rows = docs.count()
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col(text)), F.lit(1 << 20))
-    sample = docs.where(F.col(text).isNotNull() & (draw < int((1 << 20) * min(1.0, sample_documents / max(rows, 1)))))
-    sample = sample.select(F.col(text).alias("t"), F.lit(None).cast("double").alias("label"))
-    found = sample.unionByName(_labelled(docs.sparkSession)).withColumn("checked", find_checked(F.col("t")))
+    texts = docs.where(F.col(text).isNotNull()).select(F.col(text).alias("t"), F.lit(None).cast("double").alias("label"))
+    found = texts.unionByName(_labelled(docs.sparkSession)).withColumn("checked", find_checked(F.col("t")))
     spans = found.select("t", "label", "checked", F.explode(candidates(F.col("t"))).alias("s"))
     touched = _touches(F.col("checked"), F.col("s"))
     learned = F.when(touched, F.lit(1.0)).when(_harmless(F.col("t"), F.col("s")), F.lit(0.0))
@@ -190,13 +185,15 @@ def train(
         F.col("label").isNotNull().alias("made"),
         (F.pmod(F.xxhash64("t", "s.start"), F.lit(4)) == 0).alias("held"),
     )
-    examples = save_table(examples.where("label is not null"), docs.sparkSession, "candidate-examples")
-    sizes = {(r[0], r[1]): r[2] for r in examples.groupBy("label", "made").count().collect()}
+    # Examples with equal features are one row that weighs as much as all of them.
+    examples = examples.where("label is not null").groupBy("x", "label", "made", "held").agg(F.count("*").alias("n"))
+    examples = save_table(examples, docs.sparkSession, "candidate-examples")
+    sizes = {(r[0], r[1]): r[2] for r in examples.groupBy("label", "made").agg(F.sum("n")).collect()}
     weight = F.lit(0.0)
     for (label, made), n in sizes.items():
         share = 1000.0 / n / sum((label, m) in sizes for m in (True, False))
         weight = F.when((F.col("label") == label) & (F.col("made") == made), F.lit(share)).otherwise(weight)
-    examples = examples.withColumn("weight", weight)
+    examples = examples.withColumn("weight", weight * F.col("n"))
     vectors = examples.where("not held").select(array_to_vector("x").alias("features"), "label", "weight")
     trees = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=seed, weightCol="weight", cacheNodeIds=False).fit(vectors)
     model = CandidateModel(trees, 0.0)

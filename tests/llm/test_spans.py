@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from tessera.llm import personal_data, secrets, spans
+from tessera.workspace import save_table
 
 TEXTS = [
     None,
@@ -136,3 +137,12 @@ def test_random_keys_of_one_case(spark):
     words = ["release2024notes-for-version12", "static/img/logo2x/banner-768x90", "international2024conference", "ORDER2024-INVOICE0012-PART7", "ab12" * 6, "AB12" * 6]
     df = spark.createDataFrame([(" ".join(keys + words),)], "text string").select(secrets.find_secrets(F.col("text")).alias("f"))
     assert [s.value for s in df.first().f] == keys
+
+
+def test_the_model_learns_from_every_document(spark, monkeypatch):
+    # Made-up notes, each with a date.
+    docs = spark.range(30_000).select(F.format_string("Note %d of 2021-03-04", "id").alias("text"))
+    saved = []
+    monkeypatch.setattr(personal_data, "save_table", lambda *table: saved.append(save_table(*table)) or saved[-1])
+    personal_data.train(docs)
+    assert saved[0].where("not made").agg(F.sum("n")).first()[0] == 30_000
