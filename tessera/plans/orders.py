@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.times import DAY_MICROS, wall_micros
 from tessera.operators.asof import latest_before
 from tessera.operators.intervals import peak_by_bucket
+from tessera.operators.itemsets import frequent_sets
 from tessera.sources.tables import read_table
 from tessera.workspace import save_table
 
@@ -54,13 +54,12 @@ def rules(members: DataFrame, basket: str, item: str, share: float) -> DataFrame
     hold the set), confidence and lift.
     """
     spark = members.sparkSession
-    baskets = save_table(members.groupBy(basket).agg(F.collect_list(item).alias("items")), spark, "baskets")
-    total = baskets.count()
+    members = save_table(members.select(basket, item), spark, "baskets")
+    total = members.select(basket).distinct().count()
     if not total:
         return spark.createDataFrame([], "product string, with_products string, orders long, confidence double, lift double")
-    # Half a basket below the limit keeps rounding from moving it.
     least = max(1, -(-round(total * share * 1_000_000) // 1_000_000))
-    found = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / total, minConfidence=0.0).fit(baskets).freqItemsets
+    found = frequent_sets(members, basket, item, least)
     sets = save_table(found.select(F.array_sort("items").alias("items"), F.col("freq").alias("orders")), spark, "frequent-sets")
     of = sets.where(F.size("items") > 1).select("items", "orders", F.explode("items").alias("product"))
     of = of.withColumn("others", F.array_remove("items", F.col("product")))

@@ -7,6 +7,7 @@ from oracle import assert_same, duck
 from tessera.functions.times import from_wall_micros, wall_micros
 from tessera.operators.asof import latest_before
 from tessera.operators.intervals import peak_by_bucket
+from tessera.operators.itemsets import frequent_sets
 from tessera.plans import events, orders
 
 MINUTE = 60 * 1_000_000
@@ -71,3 +72,14 @@ def test_visits_end_after_thirty_idle_minutes(spark):
     assert got == {(1, 0): [0, 1, 2], (1, 88): [3], (1, 200): [4, 5, 6], (1, 289): [7, 8], (2, 0): [1]}
     summary = {(r.user_id, r.visit_start.minute, r.events) for r in events.visit_summary(events.with_visit(df)).collect()}
     assert (2, 0, 1) in summary and len(summary) == 5
+
+
+def test_frequent_sets_equal_counting_all_subsets(spark):
+    baskets = [set("abcd"), set("abcd"), set("abce"), set("bf"), set("a"), set("fg"), {"b", "f", "a"}, set("gh")]
+    rows = [(n, i) for n, items in enumerate(baskets) for i in sorted(items)]
+    sets = [frozenset(c) for n in range(1, 6) for c in combinations("abcdefgh", n)]
+    held = {s: sum(s <= b for b in baskets) for s in sets}
+    for least in (1, 2, 3):
+        found = frequent_sets(spark.createDataFrame(rows, "basket long, item string"), "basket", "item", least).collect()
+        assert len(found) == len({frozenset(r["items"]) for r in found})
+        assert {frozenset(r["items"]): r["freq"] for r in found} == {s: n for s, n in held.items() if n >= least}
