@@ -1,6 +1,8 @@
 from math import asin, cos, radians, sin, sqrt
 
-from tessera.operators.nearest import nearest_on_sphere
+from pyspark.sql import functions as F
+
+from tessera.operators.nearest import _asking, _cell, great_circle_km, nearest_on_sphere
 
 # Made-up places: a dense cluster, copies, both sides of the 180th meridian, poles and lone islands.
 PLACES = [
@@ -26,3 +28,13 @@ def test_a_lone_point_has_no_neighbour(spark):
     one = spark.createDataFrame([(1, 5.0, 5.0)], "id long, lat double, lon double")
     assert nearest_on_sphere(one, "id", "lat", "lon").isEmpty()
     assert nearest_on_sphere(one.limit(0), "id", "lat", "lon").isEmpty()
+
+
+def test_few_cells_hold_all_points_within_reach(spark):
+    names, reach = ["cx", "cy", "cz"], 2.0 / 4**4
+    places = spark.createDataFrame(PLACES, "id long, lat double, lon double")
+    asked = _asking(places, reach, names).groupBy("id").agg(F.collect_set(F.struct(*names)).alias("cells"), F.count("*").alias("n"))
+    assert asked.agg(F.max("n")).first()[0] <= 8
+    b = places.select(F.struct(*[c.alias(n) for n, c in zip(names, _cell(reach))]).alias("cell"), *[F.col(c).alias(f"{c}_b") for c in places.columns])
+    near = places.join(asked, "id").crossJoin(b).where(great_circle_km(F.col("lat"), F.col("lon"), F.col("lat_b"), F.col("lon_b")) < reach * 6371)
+    assert near.count() > 1000 and near.where(~F.array_contains("cells", F.col("cell"))).isEmpty()
