@@ -156,7 +156,9 @@ def near_links(prints: DataFrame, column: str, max_bits: int, crowd: int | None
     """
     if crowd is None:
         crowd = sum(comb(64, n) for n in range((max_bits + 1) // 2 + 1)) // 2
-    postings = _postings(prints, column, max_bits)
+    # A few small files can hold all fingerprints, and each one becomes dozens of postings.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    postings = _postings(prints.select(column).repartition(tasks, column), column, max_bits)
     place = ["positions", "bytes"]
     full = postings.groupBy(place).count().where(F.col("count") > crowd).select(place)
     full = save_table(full, prints.sparkSession, "full-postings")

@@ -99,6 +99,13 @@ def test_postings_and_neighbourhoods_are_not_broadcast(spark):
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_fingerprints_of_one_file_are_dealt_before_they_are_posted(spark):
+    links = near_links(spark.range(100).withColumnRenamed("id", "fp").coalesce(1), "fp", 4)
+    plan = links._jdf.queryExecution().optimizedPlan().toString()
+    posted = re.findall(r"Generate posexplode.*\n.*?(\w+)", plan)
+    assert posted and set(posted) == {"RepartitionByExpression"}
+
+
 def test_groups_of_copies_are_not_broadcast(spark, documents):
     groups = near_duplicate_groups(documents([(i, f"text {i % 5}", "en", "a") for i in range(20)]))
     groups.collect()
