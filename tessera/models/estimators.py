@@ -93,9 +93,10 @@ def gbt_classifier(
     return GBTClassifier(maxIter=rounds, maxDepth=max_depth, maxBins=max_bins, stepSize=step, lossType="logistic", seed=seed)
 
 
-def kmeans(k: int = 4, seed: int = 1, max_iter: int = 20, tol: float = 1e-4) -> KMeans:
-    """k-means with the parallel k-means++ start."""
-    return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, initMode="k-means||", predictionCol="cluster")
+def kmeans(k: int = 4, seed: int = 1, max_iter: int = 20, tol: float = 1e-4, weight: str | None = None) -> KMeans:
+    """k-means with the parallel k-means++ start; ``weight`` names the column of point weights, if any."""
+    found = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, initMode="k-means||", predictionCol="cluster")
+    return found if weight is None else found.setWeightCol(weight)
 
 
 def bisecting_kmeans(k: int = 2, seed: int = 1, max_iter: int = 20) -> BisectingKMeans:

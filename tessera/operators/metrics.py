@@ -36,7 +36,24 @@ def within_cluster_sse(points: DataFrame, centers: DataFrame, cluster: str, feat
     return joined.agg(F.sum(dist).alias("sse"))
 
 
-def silhouette(points: DataFrame, cluster: str, features: Sequence[str]) -> DataFrame:
+def _weighted_moments(points: DataFrame, cluster: str, x: Sequence[Column], weight: str) -> list[dict]:
+    """Size, means and variances of every cluster of weighted points.
+
+    Variances are taken around the means, in a second pass, so that large values lose no digits.
+    """
+    w = F.col(weight)
+    means = [(F.sum(v * w) / F.sum(w)).alias(f"m{i}") for i, v in enumerate(x)]
+    found = {r[cluster]: r.asDict() for r in points.groupBy(cluster).agg(F.sum(w).alias("n"), *means).collect()}
+    if not found:
+        return []
+    spread = []
+    for i, v in enumerate(x):
+        mean = F.create_map(*[F.lit(c) for k, r in found.items() for c in (k, r[f"m{i}"])])[F.col(cluster)]
+        spread.append((F.sum((v - mean) * (v - mean) * w) / F.sum(w)).alias(f"v{i}"))
+    return [found[r[cluster]] | r.asDict() for r in points.groupBy(cluster).agg(*spread).collect()]
+
+
+def silhouette(points: DataFrame, cluster: str, features: Sequence[str], weight: str | None = None) -> DataFrame:
     """One row: mean silhouette with squared Euclidean distance.
 
     For a point x and a cluster C with n members, the mean squared distance
@@ -45,13 +62,17 @@ def silhouette(points: DataFrame, cluster: str, features: Sequence[str]) -> Data
     b the nearest other cluster, s = (b - a) / max(a, b), and s = 0 for a
     point alone in its cluster.  Per-cluster moments (k rows) are computed once
     and inlined as literals, so scoring every point is a single narrow pass.
+    With ``weight``, a row stands for that many equal points.
     """
     x = [F.col(f).cast("double") for f in features]
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i, f in enumerate(features):
-        aggs.append(F.avg(x[i]).alias(f"m{i}"))
-        aggs.append(F.var_pop(x[i]).alias(f"v{i}"))
-    stats = points.groupBy(cluster).agg(*aggs).collect()
+    if weight is None:
+        aggs = [F.count(F.lit(1)).alias("n")]
+        for i, f in enumerate(features):
+            aggs.append(F.avg(x[i]).alias(f"m{i}"))
+            aggs.append(F.var_pop(x[i]).alias(f"v{i}"))
+        stats = points.groupBy(cluster).agg(*aggs).collect()
+    else:
+        stats = _weighted_moments(points, cluster, x, weight)
     if not stats:
         return points.sparkSession.createDataFrame([(None,)], "silhouette double")
     dists = {}
@@ -76,4 +97,6 @@ def silhouette(points: DataFrame, cluster: str, features: Sequence[str]) -> Data
     s = F.when((n_own <= 1) | b.isNull(), F.lit(0.0)).otherwise(
         F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0))
     )
-    return points.agg(F.avg(s).alias("silhouette"))
+    if weight is None:
+        return points.agg(F.avg(s).alias("silhouette"))
+    return points.agg((F.sum(s * F.col(weight)) / F.sum(weight)).alias("silhouette"))

@@ -184,17 +184,24 @@ def group_cars(cars: DataFrame) -> DataFrame:
     Of the groupings into 2 to 10, the one with the highest mean silhouette is
     kept, on a tie the one with fewer groups.  Returns car_id, k, cluster and the
     center of the car's cluster.
+
+    Cars of equal horsepower and weight always share a cluster, so the fits see them
+    as one point weighted by their number.  Both are whole numbers within narrow
+    limits: a growing table soon has no new points, only heavier ones.
     """
     spark = cars.sparkSession
-    clean = normalised(cars).where(F.col("horsepower").isNotNull()).select("car_id", *FEATURES)
-    points = save_table(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(clean), spark, "car_points")
+    clean = save_table(
+        normalised(cars).where(F.col("horsepower").isNotNull()).select("car_id", *FEATURES), spark, "clean_cars"
+    )
+    counted = clean.groupBy(*FEATURES).agg(F.count(F.lit(1)).cast("double").alias("cars"))
+    points = save_table(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(counted), spark, "car_points")
     if points.isEmpty():
         return spark.createDataFrame([], "car_id long, k int, cluster int, center_horsepower double, center_weight double")
 
     def grouping(k: int) -> tuple[float, list]:
         # Run to the end: centers are then the means of their members.
-        model = kmeans(k, SEED, max_iter=200, tol=0.0).fit(points)
-        return silhouette(model.transform(points), "cluster", FEATURES).first()[0], model.clusterCenters()
+        model = kmeans(k, SEED, max_iter=200, tol=0.0, weight="cars").fit(points)
+        return silhouette(model.transform(points), "cluster", FEATURES, "cars").first()[0], model.clusterCenters()
 
     found = fit_parallel({k: (lambda k=k: grouping(k)) for k in COST_KS})
     best = max(COST_KS, key=lambda k: (round(found[k][0], 12), -k))
@@ -202,7 +209,7 @@ def group_cars(cars: DataFrame) -> DataFrame:
     centers = F.array(*[F.struct(F.lit(float(h)).alias("h"), F.lit(float(w)).alias("w")) for h, w in found[best][1]])
     apart = lambda c: F.pow(F.col("horsepower") - c["h"], 2) + F.pow(F.col("weight") - c["w"], 2)
     nearest = F.array_min(F.transform(centers, lambda c, i: F.struct(apart(c).alias("d"), i.alias("i"), c.alias("c"))))
-    return points.select("car_id", nearest.alias("n")).select(
+    return clean.select("car_id", nearest.alias("n")).select(
         "car_id",
         F.lit(best).alias("k"),
         F.col("n.i").cast("int").alias("cluster"),

@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same, duck
+from tessera.operators import metrics
 from tessera.plans import bank, call_list, cars, clustering, drift, houses
 
 
@@ -54,6 +55,29 @@ def test_cars_are_grouped_by_the_best_k(spark, medium):
     assert clustering.group_cars(table.limit(0)).count() == 0
 
 
+def test_more_cars_of_known_kinds_add_no_points_to_the_fits(spark, monkeypatch):
+    # Made-up cars: 12 pairs of horsepower and weight, the n-th on n + 1 cars.
+    kinds = [(60 + 40 * (n % 4) + n, 1800 + 700 * (n % 3) + n) for n in range(12)]
+    pairs = [kind for n, kind in enumerate(kinds) for _ in range(n + 1)]
+    table = spark.createDataFrame(
+        [(i, None, 4, 100.0, h, w, 15.0, 70, 1, f"car {i}") for i, (h, w) in enumerate(pairs)],
+        "car_id long, mpg double, cylinders int, displacement double, horsepower int, weight int, "
+        "acceleration double, year int, origin int, name string",
+    )
+    scored = []
+
+    def counted(points, cluster, features, weight=None):
+        plain = points.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("cars").cast("int"))))
+        got, want = (metrics.silhouette(*a).first()[0] for a in ((points, cluster, features, weight), (plain, cluster, features)))
+        scored.append((points.count(), got, want))
+        return metrics.silhouette(points, cluster, features, weight)
+
+    monkeypatch.setattr(clustering, "silhouette", counted)
+    assert clustering.group_cars(table).count() == len(pairs)
+    assert len(scored) == 9 and all(n == len(kinds) for n, _, _ in scored)
+    assert all(got == pytest.approx(want, rel=1e-12) for _, got, want in scored)
+
+
 def test_price_against_location_matches_sql(spark, medium):
     assert_same(houses.house_price_vs_location(spark, medium), duck(medium, houses.HOUSE_PRICE_VS_LOCATION_SQL))
 
