@@ -249,6 +249,12 @@ def holdout(spark: SparkSession, base: str) -> Tuning:
     return tuning
 
 
+def scoring_bundle(spark: SparkSession, base: str) -> ScoringBundle:
+    """The saved tuned model of these calls.  Only if no session has saved one is it trained."""
+    saved = latest_bundle(spark, table_version(spark, base, "bank_contacts"))
+    return ScoringBundle.load(spark, saved or holdout(spark, base).bundle)
+
+
 def deposit_best_model_holdout(spark: SparkSession, base: str) -> DataFrame:
     """Best cross-validated setting refitted on all training calls; its test AUC.
     The refitted model is saved with its encoders for later scoring."""
@@ -318,10 +324,8 @@ class ScoringBundle:
 
 def deposit_batch_scoring(spark: SparkSession, base: str) -> DataFrame:
     """Score every current call, answered or not, with the saved tuned model;
-    the scores are written as a table.  Only if no session has saved a model of
-    these calls is one trained."""
-    saved = latest_bundle(spark, table_version(spark, base, "bank_contacts"))
-    bundle = ScoringBundle.load(spark, saved or holdout(spark, base).bundle)
+    the scores are written as a table."""
+    bundle = scoring_bundle(spark, base)
     calls = normalise(latest(raw_calls(spark, base)))
     return save_table(bundle.score(calls), spark, "deposit_scores")
 
