@@ -1,4 +1,12 @@
-"""MLlib estimators with the settings the jobs use, and helpers to report fitted models as tables."""
+"""MLlib estimators with the settings the jobs use, and helpers to report fitted models as tables.
+
+Functions of this package that run inside tasks travel with the job, so the
+executors need its third-party libraries but not the package itself.
+"""
+
+import sys
+
+from pyspark import cloudpickle
 
 from tessera.models.estimators import (
     bisecting_kmeans,
@@ -29,3 +37,5 @@ __all__ = [
     "random_forest_regressor",
     "training_trace",
 ]
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

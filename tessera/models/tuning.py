@@ -3,14 +3,11 @@
 Folds come from a fold column, fixed for every setting.  Boosting is
 sequential and deterministic here (no row subsampling, every feature at each
 split, no validation-based stopping), so a model with fewer rounds is exactly
-the first trees of a model with more.  One fit per (depth, bins, fold) with
-the largest round count is therefore scored at every round count of the grid
-by summing the weighted predictions of its first trees; this halves the fits
-of a two-value round grid without changing any result.
+the first trees of a model with more.  One model per (depth, bins, fold) with
+the largest round count is therefore scored at every round count of the grid.
 
-Each fit is scored on its held-out fold in the same worker thread, so the
-fits and their evaluations overlap; validation AUCs are exact (ties count
-half).
+These models are all trained in the same passes over the rows
+(:mod:`tessera.models.boosting`); validation AUCs are exact (ties count half).
 """
 
 from __future__ import annotations
@@ -18,13 +15,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.models.estimators import fit_parallel, gbt_classifier
-from tessera.operators.curves import area_under_roc
+from tessera.models.boosting import boosted_fold_scores
+from tessera.operators.curves import areas_under_roc
 
 
 def prefix_margins(model: GBTClassificationModel, rows: DataFrame, rounds: Sequence[int]) -> DataFrame:
@@ -43,7 +39,6 @@ def prefix_margins(model: GBTClassificationModel, rows: DataFrame, rounds: Seque
 
 
 def cross_validate_gbt(
-    spark: SparkSession,
     train: DataFrame,
     fold: str,
     folds: int,
@@ -53,24 +48,7 @@ def cross_validate_gbt(
     seed: int,
 ) -> list[tuple[int, int, int, float]]:
     """Mean validation AUC of the raw margin for every (depth, bins, rounds)."""
-    top = max(rounds)
-
-    def fit_and_score(d: int, b: int, k: int) -> dict[int, float]:
-        # Fold models live only for scoring and their lineage is a few rounds
-        # deep, so a lost partition is cheaper to recompute than to checkpoint.
-        est = gbt_classifier(rounds=top, max_depth=d, max_bins=b, seed=seed).setCheckpointInterval(-1)
-        model = est.fit(train.where(F.col(fold) != F.lit(k)))
-        held_out = prefix_margins(model, train.where(F.col(fold) == F.lit(k)).select("label", "features"), rounds)
-        # The margins feed several small jobs per round count; keep them while scoring.
-        margins = held_out.select("label", *[f"_m{r}" for r in rounds]).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            return {r: area_under_roc(margins, f"_m{r}", "label") for r in rounds}
-        finally:
-            margins.unpersist()
-
-    jobs = {(d, b, k): (lambda d=d, b=b, k=k: fit_and_score(d, b, k)) for d, b, k in product(depths, bins, range(folds))}
-    scores = fit_parallel(jobs)
-    return [
-        (d, b, r, sum(scores[(d, b, k)][r] for k in range(folds)) / folds)
-        for d, b, r in product(depths, bins, rounds)
-    ]
+    scored = boosted_fold_scores(train, fold, folds, depths, bins, rounds, seed)
+    aucs = areas_under_roc(scored, "score", "label", ["depth", "bins", "rounds", "fold"]).collect()
+    found = {(a["depth"], a["bins"], a["rounds"], a["fold"]): a["auc"] for a in aucs}
+    return [(*s, sum(found[(*s, k)] for k in range(folds)) / folds) for s in product(depths, bins, rounds)]

@@ -20,6 +20,7 @@ The result is exact, with ties grouped as one point, and MLlib's evaluators
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
@@ -28,47 +29,50 @@ from pyspark.sql import functions as F
 from tessera.workspace import save_table
 
 
-def score_counts(df: DataFrame, score: str, label: str, positive: float = 1.0) -> DataFrame:
-    """(s, pos, neg) per distinct score."""
+def score_counts(df: DataFrame, score: str, label: str, positive: float = 1.0, by: Sequence[str] = ()) -> DataFrame:
+    """(by..., s, pos, neg) per distinct score, apart for every group ``by``."""
     is_pos = (F.col(label) == F.lit(positive)).cast("long")
     return (
         df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
-        .groupBy(F.col(score).cast("double").alias("s"))
+        .groupBy(*by, F.col(score).cast("double").alias("s"))
         .agg(F.sum(is_pos).alias("pos"), F.sum(1 - is_pos).alias("neg"))
     )
 
 
-def running_counts(counts: DataFrame) -> DataFrame:
-    """(s, pos, neg, rank, cum_pos, cum_neg): rank 1 is the highest score;
-    cumulative counts include the score itself."""
+def running_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """(by..., s, pos, neg, rank, cum_pos, cum_neg): rank 1 is the highest score
+    of its group ``by``; cumulative counts include the score itself."""
     buckets = max(2, int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     probs = [i / buckets for i in range(1, buckets)]
     cuts = counts.agg(F.percentile_approx("s", probs, 10 * buckets).alias("c")).first()["c"] or [0.0]
     splits = [-math.inf, *sorted(set(cuts)), math.inf]
     bucketed = Bucketizer(splits=splits, inputCol="s", outputCol="_b").transform(counts)
     bucketed = bucketed.withColumn("_b", (F.lit(len(splits) - 2) - F.col("_b")).cast("int"))
-    inner = Window.partitionBy("_b").orderBy(F.col("s").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    inner = Window.partitionBy(*by, "_b").orderBy(F.col("s").desc()).rowsBetween(Window.unboundedPreceding, 0)
     local = bucketed.select(
+        *by,
         "s",
         "pos",
         "neg",
         "_b",
-        F.row_number().over(Window.partitionBy("_b").orderBy(F.col("s").desc())).alias("_r"),
+        F.row_number().over(Window.partitionBy(*by, "_b").orderBy(F.col("s").desc())).alias("_r"),
         F.sum("pos").over(inner).alias("_cp"),
         F.sum("neg").over(inner).alias("_cn"),
     )
-    totals = bucketed.groupBy("_b").agg(
+    totals = bucketed.groupBy(*by, "_b").agg(
         F.count(F.lit(1)).alias("_bn"), F.sum("pos").alias("_bp"), F.sum("neg").alias("_bneg")
     )
     # Running sums over the per-bucket totals: as many rows as buckets.
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
+        *by,
         "_b",
         F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_on"),
         F.coalesce(F.sum("_bp").over(before), F.lit(0)).alias("_op"),
         F.coalesce(F.sum("_bneg").over(before), F.lit(0)).alias("_oneg"),
     )
-    return local.join(F.broadcast(offsets), "_b").select(
+    return local.join(F.broadcast(offsets), [*by, "_b"]).select(
+        *by,
         "s",
         "pos",
         "neg",
@@ -141,3 +145,13 @@ def area_under_roc(df: DataFrame, score: str, label: str, positive: float = 1.0)
     below = F.lit(float(n)) - F.col("cum_neg")
     num = run.agg(F.sum(F.col("pos") * (below + F.col("neg") / 2.0)).alias("a")).first()["a"]
     return float(num) / (float(p) * float(n))
+
+
+def areas_under_roc(df: DataFrame, score: str, label: str, by: Sequence[str], positive: float = 1.0) -> DataFrame:
+    """(by..., auc): :func:`area_under_roc` of every group in the same passes, null where a class is missing."""
+    counts = save_table(score_counts(df, score, label, positive, by), df.sparkSession, "score_counts")
+    # Negatives below a score are all negatives of the group less the running count.
+    at_or_above = F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg") / 2.0))
+    p, n = F.sum("pos"), F.sum("neg")
+    auc = F.when((p > 0) & (n > 0), 1.0 - at_or_above / (p.cast("double") * n))
+    return running_counts(counts, by).groupBy(*by).agg(auc.alias("auc"))

@@ -183,9 +183,7 @@ def tune(spark: SparkSession, data: DepositData) -> Tuning:
         return data.tuning
     folds = data.train.withColumn("fold", fold_column("contact_id", FOLDS, FOLD_SEED))
     train = save_table(folds, spark, "deposit_folds").select("fold", "label", "features")
-    rows = cross_validate_gbt(
-        spark, train, "fold", FOLDS, GRID_DEPTHS, GRID_BINS, GRID_ROUNDS, DEFAULT_SEED
-    )
+    rows = cross_validate_gbt(train, "fold", FOLDS, GRID_DEPTHS, GRID_BINS, GRID_ROUNDS, DEFAULT_SEED)
     table = spark.createDataFrame(rows, "max_depth int, max_bins int, max_iter int, mean_auc double")
     # Rows are in ascending (max_depth, max_bins, max_iter) order; on equal
     # scores the first one wins.

@@ -97,6 +97,62 @@ def test_boosting_prefix_equals_shorter_model(spark, small):
         assert math.isclose(a[r["contact_id"]][1], r["m"], rel_tol=1e-9, abs_tol=1e-12)
 
 
+def test_models_trained_together_score_like_single_ones(spark):
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.sql import functions as F
+
+    from tessera.models.boosting import boosted_fold_scores
+    from tessera.models.estimators import gbt_classifier
+
+    rows = spark.range(3000, numPartitions=3).selectExpr(
+        "id", "cast(id % 2 as int) as fold", "rand(1) as a", "floor(9 * rand(2)) as b", "cast(rand(3) < 0.3 as double) as c"
+    )
+    label = (F.col("a") + F.col("b") / 9 * F.col("c") + F.rand(4) > 1.1).cast("double")
+    features = array_to_vector(F.array("c", "a", F.col("b").cast("double")))
+    train = rows.select("id", "fold", label.alias("label"), features.alias("features")).localCheckpoint()
+    together = boosted_fold_scores(train, "fold", 2, [1, 3], [20], [3], 1)
+    for depth in (1, 3):
+        model = gbt_classifier(rounds=3, max_depth=depth, max_bins=20).fit(train.where("fold <> 0"))
+        alone = model.transform(train.where("fold = 0")).select("label", vector_to_array("rawPrediction")[1].alias("score"))
+        got = together.where((F.col("fold") == 0) & (F.col("depth") == depth)).select("label", "score")
+        pairs = list(zip(sorted(got.collect()), sorted(alone.collect()), strict=True))
+        assert len(pairs) == 1500
+        assert all(g[0] == a[0] and math.isclose(g[1], a[1], rel_tol=1e-9, abs_tol=1e-12) for g, a in pairs)
+
+
+def test_more_settings_and_folds_need_no_more_passes(spark):
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.sql import functions as F
+
+    from tessera.models.tuning import cross_validate_gbt
+
+    rows = spark.range(400).select(
+        (F.col("id") % 4).cast("int").alias("fold"),
+        (F.col("id") % 3 == 0).cast("double").alias("label"),
+        array_to_vector(F.array((F.col("id") % 7).cast("double"), (F.col("id") % 2).cast("double"))).alias("features"),
+    )
+
+    def jobs(name: str, depths: list[int], bins: list[int]) -> int:
+        spark.sparkContext.setJobGroup(name, name)
+        try:
+            cross_validate_gbt(rows, "fold", 4, depths, bins, [2], 1)
+            return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    assert jobs("one setting", [2], [4]) == jobs("four settings", [1, 2], [4, 5])
+
+
+def test_areas_of_groups_equal_those_of_each_group_alone(spark):
+    from tessera.operators.curves import areas_under_roc
+
+    df = spark.range(600).selectExpr(
+        "id % 3 as g", "cast((id * 7919) % 50 as double) as s", "cast((id * 31) % 11 < 4 as double) as label"
+    )
+    for row in areas_under_roc(df, "s", "label", ["g"]).collect():
+        assert math.isclose(row["auc"], area_under_roc(df.where(f"g = {row['g']}"), "s", "label"), rel_tol=1e-12)
+
+
 def test_cross_validation_grid_and_holdout(spark, medium):
     small = medium
     cv = deposit.deposit_cross_validation(spark, small).collect()
